@@ -37,9 +37,9 @@ distinct_msgs AS (
   SELECT DISTINCT ON (topic, "partition", "offset") * FROM comment_topic
 ),
 decoded AS (
-  SELECT "partition", "offset", "timestamp", TRY(decode("value")) AS txt FROM distinct_msgs
+  SELECT "partition", "offset", "timestamp", TRY_CAST(TRY(decode("value")) AS JSON) AS j FROM distinct_msgs
 ),
 objects AS (
-  SELECT "partition", "offset", "timestamp", txt FROM decoded
-  WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt::JSON) = 'OBJECT'
+  SELECT "partition", "offset", "timestamp", j FROM decoded
+  WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
 )"""
