@@ -3,6 +3,12 @@
 These state, row by row, what MLlib's ``CountVectorizer`` and ``IDF`` store,
 with one difference: vocabulary ties are broken by term, so the vocabulary
 does not depend on partitioning.  The model fit uses the same vocabulary.
+
+Everything derives from one aggregate, the count of each term in each row
+(``line_term_counts``): summing it by term gives the corpus counts that rank
+the vocabulary, counting its rows by term gives document frequencies, and
+joining it to the (broadcast, at most ``size`` terms per group) vocabulary
+gives the sparse vectors.
 """
 
 from __future__ import annotations
@@ -17,58 +23,68 @@ from commentflow.session import bounded_broadcast
 
 
 def term_occurrences(df: DataFrame, tokens_col: str, keep: Sequence[str]) -> DataFrame:
-    """One row per token occurrence: ``keep`` columns and ``term``."""
-    return df.select(*keep, F.explode(F.col(tokens_col)).alias("term"))
+    """One row per token occurrence: ``keep`` columns and ``term``.
 
+    ``explode_outer`` and a filter on its output are used instead of
+    ``explode``: the optimizer would otherwise infer a ``size(tokens) > 0``
+    filter and push it below the projection, evaluating the tokenizer once
+    more per row."""
+    occ = df.select(*keep, F.explode_outer(F.col(tokens_col)).alias("term"))
+    return occ.where(F.col("term").isNotNull())
 
-def build_vocabulary(df: DataFrame, tokens_col: str, size: int = VOCAB_SIZE,
+
+def line_term_counts(df: DataFrame, tokens_col: str, row_key: Sequence[str],
                      by: Sequence[str] = ()) -> DataFrame:
-    """The ``size`` terms with the highest total count (per group of ``by``),
-    ties by term in code-point order: ``term_index`` from 0, ``term``,
-    ``total_count``.
+    """``(*by, *row_key, term, count)``: how often each term occurs in each row
+    (partial counts are combined map-side)."""
+    return (term_occurrences(df, tokens_col, [*by, *row_key])
+            .groupBy(*by, *row_key, "term").agg(F.count(F.lit(1)).alias("count")))
+
 
-    Counting is a partial-then-final aggregate, so a very common term is
-    combined map-side; the rank filter is pushed below the shuffle as a
-    per-group limit, so each task sends at most ``size`` terms per group."""
+def rank_terms(stats: DataFrame, size: int, by: Sequence[str] = ()) -> DataFrame:
+    """Keep the ``size`` terms with the highest ``total_count`` per group, ties
+    by term in code-point order, numbered from 0 as ``term_index``.  The rank
+    filter is pushed below the shuffle as a per-group limit."""
+    w = Window.partitionBy(*by).orderBy(F.desc("total_count"), F.asc("term"))
+    ranked = stats.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") <= size)
+    return ranked.withColumn("term_index", (F.col("__rank") - 1).cast("int")).drop("__rank")
+
+
+def build_vocabulary(df: DataFrame, tokens_col: str, size: int = VOCAB_SIZE,
+                     by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, term_index, term, total_count)``: the ``size`` most frequent terms."""
     counts = (term_occurrences(df, tokens_col, by).groupBy(*by, "term")
               .agg(F.count(F.lit(1)).alias("total_count")))
-    w = Window.partitionBy(*by).orderBy(F.desc("total_count"), F.asc("term"))
-    ranked = counts.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") <= size)
-    return ranked.select(*by, (F.col("__rank") - 1).cast("int").alias("term_index"),
-                         "term", "total_count")
-
-
-def term_counts(df: DataFrame, tokens_col: str, vocabulary: DataFrame, row_key: Sequence[str],
-                by: Sequence[str] = ()) -> DataFrame:
-    """Sparse term counts: one row per (row, vocabulary term present) with
-    ``term_index``, ``term`` and ``count``; other terms are ignored.  The
-    vocabulary (at most ``size`` terms per group) is broadcast after a size
-    check."""
-    occ = term_occurrences(df, tokens_col, [*by, *row_key])
-    vocab = bounded_broadcast(vocabulary.select(*by, "term", "term_index"))
-    return (occ.join(vocab, [*by, "term"])
-            .groupBy(*by, *row_key, "term_index", "term")
-            .agg(F.count(F.lit(1)).alias("count")))
-
-
-def fit_idf(df: DataFrame, counts: DataFrame, vocabulary: DataFrame, row_key: Sequence[str],
-            by: Sequence[str] = ()) -> DataFrame:
-    """Document frequency and ``idf = ln((N + 1) / (doc_freq + 1))`` of every
-    vocabulary term, N being the rows of ``df`` (per group of ``by``)."""
-    dfreq = counts.groupBy(*by, "term_index").agg(F.count(F.lit(1)).alias("doc_freq"))
-    out = vocabulary.select(*by, "term_index", "term").join(dfreq, [*by, "term_index"], "left")
+    return rank_terms(counts, size, by).select(*by, "term_index", "term", "total_count")
+
+
+def vocabulary_statistics(line_terms: DataFrame, size: int = VOCAB_SIZE,
+                          by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, term_index, term, total_count, doc_freq)`` of the vocabulary,
+    from per-row term counts."""
+    stats = line_terms.groupBy(*by, "term").agg(
+        F.sum("count").alias("total_count"), F.count(F.lit(1)).alias("doc_freq"))
+    return rank_terms(stats, size, by).select(*by, "term_index", "term", "total_count", "doc_freq")
+
+
+def with_idf(vocab_stats: DataFrame, n_rows: DataFrame | int, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``idf = ln((N + 1) / (doc_freq + 1))``; ``n_rows`` is N, or a table
+    of N (column ``n``) per group of ``by``."""
     if by:
-        n = df.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"))
-        out = out.join(bounded_broadcast(n), list(by))
+        stats = vocab_stats.join(bounded_broadcast(n_rows), list(by))
     else:
-        out = out.withColumn("__n", F.lit(df.count()).cast("bigint"))
-    doc_freq = F.coalesce(F.col("doc_freq"), F.lit(0)).cast("bigint")
-    return out.select(*by, "term_index", "term", doc_freq.alias("doc_freq"),
-                      F.log((F.col("__n") + 1) / (doc_freq + 1)).alias("idf"))
+        stats = vocab_stats.withColumn("n", F.lit(int(n_rows)).cast("bigint"))
+    return stats.withColumn("idf", F.log((F.col("n") + 1) / (F.col("doc_freq") + 1))).drop("n")
+
+
+def term_counts(line_terms: DataFrame, vocabulary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Sparse term counts over the vocabulary: the per-row counts of
+    vocabulary terms with their ``term_index`` (and any other vocabulary
+    columns, such as ``idf``); other terms are ignored.  The vocabulary is
+    broadcast after a size check."""
+    return line_terms.join(bounded_broadcast(vocabulary), [*by, "term"])
 
 
-def tfidf(counts: DataFrame, idf: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def tfidf(counts: DataFrame) -> DataFrame:
     """``weight = count * idf`` per sparse entry, with no length normalisation."""
-    weights = bounded_broadcast(idf.select(*by, "term_index", "idf"))
-    return counts.join(weights, [*by, "term_index"]).withColumn(
-        "weight", F.col("count") * F.col("idf")).drop("idf")
+    return counts.withColumn("weight", F.col("count") * F.col("idf"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from commentflow.functions.text import ENGLISH_STOP_WORDS, keywords, remove_stop_words, tokenize
 from commentflow.operators.cleaning import filter_labels
 from commentflow.operators.features import build_vocabulary as build_vocabulary_op
-from commentflow.operators.features import fit_idf, term_counts, tfidf
+from commentflow.operators.features import line_term_counts, term_counts, tfidf, vocabulary_statistics, with_idf
 from commentflow.plans.export import cumulative_lines, usable_lines
 from commentflow.plans.sql_parts import NUMBERED_SQL, USABLE_SQL, VALID_LIST_SQL, _quote
 from commentflow.sources.tables import read_export
@@ -55,39 +55,41 @@ def vocabulary_per_training_set(spark: SparkSession, folder: str) -> DataFrame:
     return vocab.select("model_name", "term", "term_index", "total_count")
 
 
-def _usable_counts(spark: SparkSession, folder: str):
-    terms = usable_terms(spark, folder)
-    vocab = build_vocabulary_op(terms, "terms")
-    return terms, vocab, term_counts(terms, "terms", vocab, ["line_no"])
+def _usable_vocabulary(spark: SparkSession, folder: str):
+    """Per-line term counts of usable lines and the vocabulary with IDF."""
+    line_terms = line_term_counts(usable_terms(spark, folder), "terms", ["line_no"])
+    n = usable_lines(spark, folder).count()
+    return line_terms, with_idf(vocabulary_statistics(line_terms), n)
 
 
 def term_count_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Sparse raw term counts of every usable line over the vocabulary."""
-    _, _, counts = _usable_counts(spark, folder)
-    return counts.select("line_no", "term_index", "term", "count")
+    line_terms = line_term_counts(usable_terms(spark, folder), "terms", ["line_no"])
+    vocab = vocabulary_statistics(line_terms).select("term", "term_index")
+    return term_counts(line_terms, vocab).select("line_no", "term_index", "term", "count")
 
 
 def fit_idf_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Document frequency and IDF of each vocabulary term over usable lines."""
-    terms, vocab, counts = _usable_counts(spark, folder)
-    return fit_idf(terms, counts, vocab, ["line_no"]).select("term_index", "term", "doc_freq", "idf")
+    _, vocab = _usable_vocabulary(spark, folder)
+    return vocab.select("term_index", "term", "doc_freq", "idf")
 
 
 def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
     """TF-IDF weight of every usable line's vocabulary terms."""
-    terms, vocab, counts = _usable_counts(spark, folder)
-    idf = fit_idf(terms, counts, vocab, ["line_no"])
-    return tfidf(counts, idf).select("line_no", "term_index", "term", "count", "weight")
+    line_terms, vocab = _usable_vocabulary(spark, folder)
+    counts = term_counts(line_terms, vocab.select("term", "term_index", "idf"))
+    return tfidf(counts).select("line_no", "term_index", "term", "count", "weight")
 
 
 def idf_per_training_set(spark: SparkSession, folder: str) -> DataFrame:
     """Each cumulative set's own vocabulary document frequencies and IDF."""
     terms = set_terms(spark, folder)
     by = ("model_name",)
-    vocab = build_vocabulary_op(terms, "terms", by=by)
-    counts = term_counts(terms, "terms", vocab, ["line_no"], by=by)
-    return fit_idf(terms, counts, vocab, ["line_no"], by=by).select(
-        "model_name", "term", "term_index", "doc_freq", "idf")
+    line_terms = line_term_counts(terms, "terms", ["line_no"], by=by)
+    n = terms.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    vocab = with_idf(vocabulary_statistics(line_terms, by=by), n, by=by)
+    return vocab.select("model_name", "term", "term_index", "doc_freq", "idf")
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # Largest row count a lookup table may have before it is joined by shuffle
 # instead of broadcast.
-BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_ROWS = 100_000
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -52,13 +52,16 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Checkpoint a lookup table, count it, and mark it for broadcast only
-    when it has at most ``max_rows`` rows; larger tables are joined by
-    shuffle."""
-    small = materialize(small)
-    if small.count() <= max_rows:
-        return F.broadcast(small)
-    return small
+    """Broadcast a lookup table only when it has at most ``max_rows`` rows.
+
+    At most ``max_rows + 1`` rows are fetched (the round trip a broadcast
+    makes anyway); a table within the bound is rebuilt from them as a local
+    relation and marked for broadcast, so its upstream is not recomputed by
+    the join.  A larger table is returned as is and joined by shuffle."""
+    rows = small.take(max_rows + 1)
+    if len(rows) > max_rows:
+        return small
+    return F.broadcast(small.sparkSession.createDataFrame(rows, small.schema))
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -74,11 +74,26 @@ def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def once_per_batch(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Wrap a ``foreachBatch`` handler so the micro-batch is computed once
+    (it is persisted while the handler runs several actions on it) and an
+    empty micro-batch does no work."""
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                handler(batch, epoch_id)
+        finally:
+            batch.unpersist()
+    return handle
+
+
 def run_until_done(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                    until: Callable[[], bool] | None = None) -> StreamingQuery:
     """Run ``handler`` on every micro-batch of what is available now, then
     stop; ``until`` stops the query early once it returns true."""
-    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    query = (stream.writeStream.foreachBatch(once_per_batch(handler))
+             .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     if until is None:
         query.awaitTermination()

@@ -16,13 +16,11 @@ QUARANTINE_SCHEMA = "partition int, offset bigint, timestamp timestamp, value bi
 
 def _decode_batch(out: str):
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
         decoded = decode_messages(batch, "value", keep=("partition", "offset", "timestamp"))
         write_epoch(decoded.where(~F.col("corrupt")).drop("corrupt"), f"{out}/comments", epoch_id)
         bad = batch.select("partition", "offset", "timestamp", "value",
                            failure_reason(F.col("value")).alias("reason")).where(F.col("reason").isNotNull())
         write_epoch(bad, f"{out}/quarantine", epoch_id)
-        batch.unpersist()
     return handle
 
 
