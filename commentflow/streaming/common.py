@@ -14,9 +14,8 @@ from commentflow.session import exists
 from commentflow.sources.tables import SCHEMAS
 from commentflow.sources.topic import subscribe
 
-# Replays and late messages are expected within this allowance (at least
-# the six hours by which producer times can lag).
-DEFAULT_LATENESS = "12 hours"
+# Width of the key ranges the record of seen positions is partitioned by.
+SEEN_RANGE = 1 << 16
 TOPIC_KEY = ["topic", "partition", "offset"]
 
 
@@ -41,21 +40,70 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def topic_stream(spark: SparkSession, source: str, kafka: dict[str, str] | None = None,
-                 lateness: str = DEFAULT_LATENESS, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic from its earliest offsets, one row per (topic, partition,
-    offset): replayed copies are dropped, with state kept for ``lateness``."""
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """The topic from its earliest offsets with the broker's columns."""
     if kafka:
-        raw = subscribe(spark, source, kafka)
-    else:
-        raw = file_stream(spark, source, SCHEMAS["comment_topic"], max_files_per_trigger)
-    return raw.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(TOPIC_KEY)
+        return subscribe(spark, source, kafka)
+    return file_stream(spark, source, SCHEMAS["comment_topic"], max_files_per_trigger)
 
 
-def request_stream(spark: SparkSession, source: str, lateness: str = DEFAULT_LATENESS,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """The request log, one row per request_id (identical repeats dropped)."""
-    raw = file_stream(spark, source, SCHEMAS["score_requests"], max_files_per_trigger)
-    return raw.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["request_id"])
+def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The request log as a stream."""
+    return file_stream(spark, source, SCHEMAS["score_requests"], max_files_per_trigger)
+
+
+class SeenKeys:
+    """Record of the keys a stream has already passed on, for exactly-once
+    output when the source may deliver a key again (replayed messages,
+    repeated log rows), however far apart the copies arrive.
+
+    Keys are written per micro-batch under ``lead``/``range``/``epoch``
+    folders, ``range`` being ``key // SEEN_RANGE``; a micro-batch reads back
+    only the ranges it touches and drops the keys found there.  Nothing is
+    dropped for being late, and a retried micro-batch ignores what its own
+    earlier attempt recorded."""
+
+    def __init__(self, spark: SparkSession, path: str, lead: tuple[str, ...], key: str,
+                 width: int = SEEN_RANGE):
+        self.spark, self.path, self.lead, self.key, self.width = spark, path, lead, key, width
+
+    @property
+    def columns(self) -> list[str]:
+        return [*self.lead, self.key]
+
+    def _with_range(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("key_range", F.floor(F.col(self.key) / F.lit(self.width)))
+
+    def first_arrivals(self, batch: DataFrame, epoch_id: int) -> DataFrame:
+        """Rows of ``batch`` whose key was not passed on by an earlier
+        micro-batch, one per key."""
+        batch = self._with_range(batch.dropDuplicates(self.columns))
+        if not exists(self.spark, self.path):
+            return batch.drop("key_range")
+        # Prune the record to the lead values and key ranges this micro-batch
+        # touches (a superset of its keys; the anti-join is exact).
+        touched = batch.select(*self.lead, "key_range").distinct().collect()
+        cond = F.col("key_range").isin(*sorted({r["key_range"] for r in touched}))
+        for c in self.lead:
+            cond = cond & F.col(c).isin(*sorted({r[c] for r in touched}))
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in batch.schema.fields
+                           if f.name in self.columns) + ", key_range bigint, epoch bigint"
+        seen = (self.spark.read.schema(schema).parquet(self.path)
+                .where(cond & (F.col("epoch") != epoch_id)).select(*self.columns))
+        return batch.join(seen, self.columns, "left_anti").drop("key_range")
+
+    def record(self, passed: DataFrame, epoch_id: int) -> None:
+        """Record the keys of ``passed`` for later micro-batches."""
+        keys = self._with_range(passed.select(*self.columns))
+        write_epoch(keys, self.path, epoch_id, partition_by=(*self.lead, "key_range"))
+
+
+def topic_seen(spark: SparkSession, out: str) -> SeenKeys:
+    return SeenKeys(spark, f"{out}/_seen", ("topic", "partition"), "offset")
+
+
+def request_seen(spark: SparkSession, out: str) -> SeenKeys:
+    return SeenKeys(spark, f"{out}/_seen", (), "request_id")
 
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_by: tuple[str, ...] = ()) -> None:
@@ -74,25 +122,32 @@ def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def once_per_batch(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Wrap a ``foreachBatch`` handler so the micro-batch is computed once
-    (it is persisted while the handler runs several actions on it) and an
-    empty micro-batch does no work."""
+def once_per_batch(handler: Callable[[DataFrame, int], None],
+                   seen: SeenKeys | None = None) -> Callable[[DataFrame, int], None]:
+    """Wrap a ``foreachBatch`` handler: the micro-batch is reduced to keys
+    not seen before (when ``seen`` is given) and computed once (persisted
+    while the handler runs several actions on it); an empty micro-batch does
+    no work.  The keys are recorded after the handler's writes."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        if seen is not None:
+            batch = seen.first_arrivals(batch, epoch_id)
         batch = batch.persist()
         try:
             if not batch.isEmpty():
                 handler(batch, epoch_id)
+                if seen is not None:
+                    seen.record(batch, epoch_id)
         finally:
             batch.unpersist()
     return handle
 
 
 def run_until_done(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                   until: Callable[[], bool] | None = None) -> StreamingQuery:
-    """Run ``handler`` on every micro-batch of what is available now, then
-    stop; ``until`` stops the query early once it returns true."""
-    query = (stream.writeStream.foreachBatch(once_per_batch(handler))
+                   until: Callable[[], bool] | None = None, seen: SeenKeys | None = None) -> StreamingQuery:
+    """Run ``handler`` on every micro-batch of what is available now (only on
+    first arrivals of keys when ``seen`` is given), then stop; ``until``
+    stops the query early once it returns true."""
+    query = (stream.writeStream.foreachBatch(once_per_batch(handler, seen))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     if until is None:

@@ -1,10 +1,10 @@
 """Per-window message counts of the topic stream, late messages included.
 
-Each micro-batch counts its (deduplicated, decodable) messages per
+Each micro-batch counts its (first-arriving, decodable) messages per
 five-minute window and writes those partial counts under its epoch; the
 final count of a window is the sum over epochs, so a message arriving hours
-late still lands in its own window and no window state is kept open.  The
-only state is the replay deduplication, bounded by the lateness allowance.
+late still lands in its own window and no window state is kept open at all:
+the lateness allowance is unbounded rather than six hours.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from commentflow.config import VALID_LABELS, WINDOW
 from commentflow.functions.messages import decode_messages
-from commentflow.streaming.common import read_epochs, run_until_done, topic_stream, write_epoch
+from commentflow.streaming.common import read_epochs, run_until_done, topic_seen, topic_stream, write_epoch
 
 PARTIALS_SCHEMA = "window_start timestamp, window_end timestamp, messages bigint, epoch bigint"
 LABEL_PARTIALS_SCHEMA = "Sentiment string, messages bigint, epoch bigint"
@@ -34,7 +34,7 @@ def stream_time_batches(spark: SparkSession, source: str, out: str, checkpoint:
                         duration: str = WINDOW, kafka: dict[str, str] | None = None,
                         max_files_per_trigger: int | None = None):
     stream = topic_stream(spark, source, kafka, max_files_per_trigger=max_files_per_trigger)
-    return run_until_done(stream, _window_partials(out, duration), checkpoint)
+    return run_until_done(stream, _window_partials(out, duration), checkpoint, seen=topic_seen(spark, out))
 
 
 def read_window_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -59,7 +59,7 @@ def stream_class_counts(spark: SparkSession, source: str, out: str, checkpoint:
                         kafka: dict[str, str] | None = None, max_files_per_trigger: int | None = None):
     """Running counts of valid labels over the topic."""
     stream = topic_stream(spark, source, kafka, max_files_per_trigger=max_files_per_trigger)
-    return run_until_done(stream, _label_partials(out), checkpoint)
+    return run_until_done(stream, _label_partials(out), checkpoint, seen=topic_seen(spark, out))
 
 
 def read_class_counts(spark: SparkSession, out: str) -> DataFrame:
