@@ -39,7 +39,8 @@ def class_keep_rates(df: DataFrame, label_col: str = LABEL_COL, by: Sequence[str
 
 def balance_classes(df: DataFrame, label_col: str = LABEL_COL, seed: int = SEED,
                     method: str = "random", key: str | Sequence[str] | None = None,
-                    by: Sequence[str] = (), draw_col: str | None = None) -> DataFrame:
+                    by: Sequence[str] = (), draw_col: str | None = None,
+                    rates: DataFrame | None = None) -> DataFrame:
     """Downsample every class (per group of ``by``) towards the smallest.
 
     ``method="random"``: each row is an independent draw from a 64-bit hash of
@@ -48,7 +49,8 @@ def balance_classes(df: DataFrame, label_col: str = LABEL_COL, seed: int = SEED,
     ``method="hash"``: the draw is the first 8 hex digits of
     MD5('<seed>:<key>') / 2^32, so rows sharing a key share the draw.
     The smallest class is always kept whole.  ``draw_col`` names a column for
-    the draw in the output."""
+    the draw in the output; ``rates`` may pass in the (broadcast) result of
+    :func:`class_keep_rates` when the caller needs it too."""
     if key is None:
         key = ID_COL
     keys = [key] if isinstance(key, str) else list(key)
@@ -58,8 +60,10 @@ def balance_classes(df: DataFrame, label_col: str = LABEL_COL, seed: int = SEED,
         draw = hash_draw(*keys, seed=seed)
     else:
         raise ValueError(f"unknown balancing method: {method}")
-    rates = class_keep_rates(df, label_col, by).select(*by, label_col, "rows", "min_rows", "keep_rate")
-    joined = df.join(bounded_broadcast(rates, MAX_CLASSES), [*by, label_col])
+    if rates is None:
+        rates = bounded_broadcast(class_keep_rates(df, label_col, by), MAX_CLASSES)
+    rates = rates.select(*by, label_col, "rows", "min_rows", "keep_rate")
+    joined = df.join(rates, [*by, label_col])
     tmp = draw_col or "__draw"
     kept = joined.withColumn(tmp, draw).where(
         (F.col("rows") == F.col("min_rows")) | (F.col(tmp) < F.col("keep_rate")))

@@ -9,6 +9,7 @@ everything else is the stock MLlib stage with the reference parameters.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -19,9 +20,9 @@ from pyspark.sql import functions as F
 
 from commentflow.config import LABEL_COL, MAX_ITER, SEED, TEXT_COL, VOCAB_SIZE
 from commentflow.functions.text import remove_stop_words, stop_word_remover, tokenize
-from commentflow.operators.balance import balance_classes, class_counts
+from commentflow.operators.balance import MAX_CLASSES, balance_classes, class_counts, class_keep_rates
 from commentflow.operators.features import build_vocabulary
-from commentflow.session import materialize
+from commentflow.session import bounded_broadcast, materialize
 from commentflow.sources.models import export_labels, save_model
 
 
@@ -34,16 +35,20 @@ def vocabulary_terms(df: DataFrame, text_col: str, size: int) -> list[str]:
 
 def fit_text_model(df: DataFrame, text_col: str = TEXT_COL, label_col: str = LABEL_COL,
                    vocab_size: int = VOCAB_SIZE, max_iter: int = MAX_ITER,
-                   reg_param: float = 0.0) -> PipelineModel:
+                   reg_param: float = 0.0, prepared: bool = False) -> PipelineModel:
     """Fit the six-stage text model on every row of ``df`` (no holdout).
 
     Labels are indexed most frequent first, ties alphabetical; the classifier
     is logistic regression (softmax for more than two classes), unregularised
-    by default, at most ``max_iter`` iterations."""
-    train = materialize(df.select(text_col, label_col))
-    n_classes = train.select(label_col).distinct().count()
-    if n_classes < 2:
-        raise ValueError(f"need at least two classes to fit, found {n_classes}")
+    by default, at most ``max_iter`` iterations.  The input is checkpointed
+    first, since the fit reads it several times, unless ``prepared`` says it
+    is already a written table known to hold at least two classes."""
+    train = df.select(text_col, label_col)
+    if not prepared:
+        train = materialize(train)
+        n_classes = train.select(label_col).distinct().count()
+        if n_classes < 2:
+            raise ValueError(f"need at least two classes to fit, found {n_classes}")
     terms = vocabulary_terms(train, text_col, vocab_size)
     if not terms:
         raise ValueError("the training texts have no terms")
@@ -84,40 +89,46 @@ class Version:
 def train_series(sets: DataFrame, names: Sequence[str], root: str | None = None,
                  balance_key: Sequence[str] = ("line_no",), text_col: str = TEXT_COL,
                  label_col: str = LABEL_COL, seed: int = SEED, set_col: str = "model_name",
-                 **fit_args) -> tuple[dict[str, Version], DataFrame]:
+                 parallelism: int = 4, **fit_args) -> tuple[dict[str, Version], DataFrame]:
     """Fit one model per set of ``sets`` (a ``set_col`` column names the set).
 
     Each version is balanced and fitted from scratch with its own vocabulary,
     IDF and label order, saved with its label list under ``root`` (when given),
     and reported as ``(model_name, label, class_index, set_rows, train_rows)``:
     rows of the label before and after balancing.  A set with fewer than two
-    classes gives no version."""
+    classes gives no version.  Up to ``parallelism`` versions are fitted at
+    once."""
     spark: SparkSession = sets.sparkSession
     versions: dict[str, Version] = {}
-    sets = materialize(sets.select(set_col, *balance_key, text_col, label_col))
+    by = (set_col,)
+    sets = sets.select(set_col, *balance_key, text_col, label_col)
+    rates = bounded_broadcast(class_keep_rates(sets, label_col, by), MAX_CLASSES)
     balanced = materialize(balance_classes(sets, label_col, seed, "random", list(balance_key),
-                                           by=(set_col,)))
-    reports = []
-    for name in names:
+                                           by=by, rates=rates))
+    after = class_counts(balanced, label_col, by).withColumnRenamed("rows", "train_rows").collect()
+    fit_names = [n for n in names if len({r[label_col] for r in after if r[set_col] == n}) >= 2]
+
+    def fit_one(name: str) -> Version:
         part = balanced.where(F.col(set_col) == name)
-        if part.select(label_col).distinct().count() < 2:
-            continue
-        model = fit_text_model(part, text_col, label_col, **fit_args)
+        model = fit_text_model(part, text_col, label_col, prepared=True, **fit_args)
         labels = model_labels(model)
-        versions[name] = Version(name, model, labels)
         if root:
             save_model(model, root, name)
             export_labels(spark, labels, root, name)
-        reports.append(F.struct(F.lit(name).alias("model_name"),
-                                F.array(*[F.lit(x) for x in labels]).alias("labels")))
-    if not reports:
-        schema = "model_name string, label string, class_index int, set_rows bigint, train_rows bigint"
-        return versions, spark.createDataFrame([], schema)
-    orders = spark.range(1).select(F.explode(F.array(*reports)).alias("v")).select(
-        F.col("v.model_name").alias(set_col), F.posexplode("v.labels").alias("class_index", label_col))
-    before = class_counts(sets, label_col, (set_col,)).withColumnRenamed("rows", "set_rows")
-    after = class_counts(balanced, label_col, (set_col,)).withColumnRenamed("rows", "train_rows")
-    summary = (orders.join(before, [set_col, label_col], "left").join(after, [set_col, label_col], "left")
+        return Version(name, model, labels)
+
+    # Versions are independent: their (small, sequential) jobs run side by
+    # side, as MLlib's own parallel model selection does.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(fit_names)))) as pool:
+        for v in pool.map(fit_one, fit_names):
+            versions[v.name] = v
+    reports = [(v.name, lab, i) for v in versions.values() for i, lab in enumerate(v.labels)]
+    schema = f"{set_col} string, {label_col} string, class_index int"
+    orders = spark.createDataFrame(reports, schema)
+    trained = spark.createDataFrame(after, f"{set_col} string, {label_col} string, train_rows bigint")
+    summary = (orders.join(rates.select(set_col, label_col, F.col("rows").alias("set_rows")),
+                           [set_col, label_col], "left")
+               .join(trained, [set_col, label_col], "left")
                .select(F.col(set_col).alias("model_name"), F.col(label_col).alias("label"),
-                       F.col("class_index").cast("int"), "set_rows", "train_rows"))
+                       "class_index", "set_rows", "train_rows"))
     return versions, summary

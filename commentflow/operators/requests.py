@@ -34,11 +34,13 @@ def request_check(body: str | Column):
     return text, error
 
 
-def validate_requests(df: DataFrame, body_col: str = "body", key: str | None = "request_id") -> DataFrame:
-    """Add ``accepted``, ``text`` and ``error``.  Repeated log rows of one
-    ``key`` count once (copies are combined before the shuffle)."""
-    if key:
-        df = df.dropDuplicates([key])
+def validate_requests(df: DataFrame, body_col: str = "body", dedupe: bool = True) -> DataFrame:
+    """Add ``accepted``, ``text`` and ``error``.  Repeated log rows of a
+    request are full copies, so whole-row ``distinct`` counts each request
+    once (a hash aggregate that combines copies before the shuffle and lets
+    route filters reach the scan)."""
+    if dedupe:
+        df = df.distinct()
     text, error = request_check(body_col)
     return (df.withColumn("error", error).withColumn("accepted", F.col("error").isNull())
             .withColumn("text", text))

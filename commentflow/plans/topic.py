@@ -24,8 +24,12 @@ POSITION = ("partition", "offset")
 
 def distinct_messages(spark: SparkSession, folder: str) -> DataFrame:
     """One row per (topic, partition, offset): replayed copies count once.
-    Copies are combined map-side before the shuffle."""
-    return read_topic_table(spark, folder).dropDuplicates(list(KEY))
+
+    A replay is a full copy of its message, so whole-row ``distinct`` is the
+    same as deduplicating on the position; it runs as a hash aggregate whose
+    partial step combines copies before the shuffle, and lets later filters
+    pass below it to the scan."""
+    return read_topic_table(spark, folder).distinct()
 
 
 def decoded_messages(spark: SparkSession, folder: str) -> DataFrame:

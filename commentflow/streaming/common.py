@@ -77,7 +77,7 @@ class SeenKeys:
     def first_arrivals(self, batch: DataFrame, epoch_id: int) -> DataFrame:
         """Rows of ``batch`` whose key was not passed on by an earlier
         micro-batch, one per key."""
-        batch = self._with_range(batch.dropDuplicates(self.columns))
+        batch = self._with_range(batch.distinct())
         if not exists(self.spark, self.path):
             return batch.drop("key_range")
         # Prune the record to the lead values and key ranges this micro-batch

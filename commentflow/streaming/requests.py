@@ -19,7 +19,7 @@ SERVED_SCHEMA = ("request_id bigint, route string, input_text string, model_used
 
 def _validate(out: str):
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        checked = validate_requests(batch, key=None).select(
+        checked = validate_requests(batch, dedupe=False).select(
             "request_id", "received_at", "route", "model_name", "accepted", "text", "error").persist()
         write_epoch(checked, f"{out}/requests", epoch_id)
         write_epoch(checked.where(~F.col("accepted")).select("request_id", "received_at", "error"),
@@ -43,7 +43,7 @@ def read_validated(spark: SparkSession, out: str) -> DataFrame:
 def _serve(out: str, label_model: PipelineModel, label_name: str,
            prob_model: PipelineModel, prob_name: str):
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        checked = validate_requests(batch, key=None).persist()
+        checked = validate_requests(batch, dedupe=False).persist()
         write_epoch(checked.where(~F.col("accepted")).select("request_id", F.col("error").alias("reason")),
                     f"{out}/rejected", epoch_id)
         ok = checked.where(F.col("accepted"))
