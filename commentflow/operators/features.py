@@ -41,12 +41,27 @@ def line_term_counts(df: DataFrame, tokens_col: str, row_key: Sequence[str],
             .groupBy(*by, *row_key, "term").agg(F.count(F.lit(1)).alias("count")))
 
 
-def rank_terms(stats: DataFrame, size: int, by: Sequence[str] = ()) -> DataFrame:
+# Hash shards of the terms for the first stage of the top-k.
+TOP_K_SHARDS = 256
+
+
+def rank_terms(stats: DataFrame, size: int, by: Sequence[str] = (),
+               shards: int = TOP_K_SHARDS) -> DataFrame:
     """Keep the ``size`` terms with the highest ``total_count`` per group, ties
-    by term in code-point order, numbered from 0 as ``term_index``.  The rank
-    filter is pushed below the shuffle as a per-group limit."""
-    w = Window.partitionBy(*by).orderBy(F.desc("total_count"), F.asc("term"))
-    ranked = stats.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") <= size)
+    by term in code-point order, numbered from 0 as ``term_index``.
+
+    A two-stage top-k: terms are first ranked within hash shards and cut to
+    ``size`` per shard, so the final per-group ranking sees at most
+    ``shards * size`` terms, however many distinct terms there are.  (Spark
+    only pushes such a limit below the shuffle by itself for small limits.)
+    Both stages use the same total order, so the result is exact."""
+    order = [F.desc("total_count"), F.asc("term")]
+    shard = F.pmod(F.xxhash64("term"), F.lit(shards))
+    local = Window.partitionBy(*by, "__shard").orderBy(*order)
+    cut = (stats.withColumn("__shard", shard).withColumn("__r", F.row_number().over(local))
+           .where(F.col("__r") <= size).drop("__shard", "__r"))
+    final = Window.partitionBy(*by).orderBy(*order)
+    ranked = cut.withColumn("__rank", F.row_number().over(final)).where(F.col("__rank") <= size)
     return ranked.withColumn("term_index", (F.col("__rank") - 1).cast("int")).drop("__rank")
 
 
