@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from commentflow.config import N_VERSIONS, SEED
 from commentflow.operators.balance import balance_classes
 from commentflow.operators.batching import count_batches as count_batches_op
-from commentflow.operators.cleaning import filter_labels
+from commentflow.operators.cleaning import filter_labels, select_training_rows
 from commentflow.operators.model import fit_text_model, model_labels, train_series
 from commentflow.operators.ordinal import add_place
 from commentflow.operators.scoring import predict
@@ -224,3 +224,20 @@ def reload_saved_models(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("model_name", "line_no", "before", "after")
+
+
+def video_sentiment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per video and sentiment class: how many usable lines carry that label
+    and how many the full-export model predicts as it, to show how the
+    class mix differs between videos (one video may hold a large share of
+    all comments; the counts are combined map-side before the shuffle)."""
+    model = full_export_model(spark, folder)
+    lines = select_training_rows(read_export(spark, folder), keep=("VideoID",))
+    pred = predict(lines, model, "CommentText", keep=["VideoID", "Sentiment"])
+    both = pred.select("VideoID", F.array(
+        F.struct(F.col("Sentiment").alias("label"), F.lit(1).alias("labelled"), F.lit(0).alias("predicted")),
+        F.struct(F.col("predicted_class_label").alias("label"), F.lit(0).alias("labelled"),
+                 F.lit(1).alias("predicted"))).alias("pair"))
+    flat = both.select("VideoID", F.explode("pair").alias("p")).select("VideoID", "p.*")
+    return flat.groupBy("VideoID", F.col("label").alias("Sentiment")).agg(
+        F.sum("labelled").cast("bigint").alias("labelled"), F.sum("predicted").cast("bigint").alias("predicted"))

@@ -145,3 +145,18 @@ def test_whole_table_labels(spark, sf01):
     assert acc >= 0.6
     dup = out.groupBy("input_text").agg(F.countDistinct("predicted_class_index").alias("n")).where("n > 1")
     assert dup.count() == 0
+
+
+def test_video_mix_counts_every_usable_line_twice(spark, sf01):
+    from commentflow.plans.export import usable_lines
+
+    mix = TR.video_sentiment_mix(spark, sf01)
+    totals = mix.agg(F.sum("labelled").alias("l"), F.sum("predicted").alias("p")).first()
+    n = usable_lines(spark, sf01).count()
+    assert totals.l == n and totals.p == n
+    # Brute force: labelled counts per video equal a direct count.
+    from commentflow.sources.tables import read_export
+    direct = (usable_lines(spark, sf01).join(read_export(spark, sf01).select("line_no", "VideoID"), "line_no")
+              .groupBy("VideoID", "Sentiment").count())
+    got = {(r.VideoID, r.Sentiment): r.labelled for r in mix.where("labelled > 0").collect()}
+    assert got == {(r.VideoID, r.Sentiment): r["count"] for r in direct.collect()}
