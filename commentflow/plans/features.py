@@ -11,7 +11,7 @@ from commentflow.operators.cleaning import filter_labels
 from commentflow.operators.features import build_vocabulary as build_vocabulary_op
 from commentflow.operators.features import line_term_counts, term_counts, tfidf, vocabulary_statistics, with_idf
 from commentflow.plans.export import cumulative_lines, usable_lines
-from commentflow.plans.sql_parts import NUMBERED_SQL, USABLE_SQL, VALID_LIST_SQL, _quote
+from commentflow.plans.sql_parts import NUMBERED_SQL, USABLE_SQL, VALID_LIST_SQL, quote_sql
 from commentflow.sources.tables import read_export
 
 
@@ -95,7 +95,7 @@ def idf_per_training_set(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL
 
 _WS = "[ \\t\\n\\x0B\\f\\r]"
-STOP_WORDS_SQL = "[" + ", ".join(_quote(w) for w in ENGLISH_STOP_WORDS) + "]"
+STOP_WORDS_SQL = "[" + ", ".join(quote_sql(w) for w in ENGLISH_STOP_WORDS) + "]"
 TOKENS_SQL = (f"CASE WHEN CommentText <> '' AND regexp_replace(CommentText, '{_WS}+$', '') = '' "
               f"THEN []::VARCHAR[] ELSE string_split_regex(regexp_replace(lower(CommentText), "
               f"'{_WS}+$', ''), '{_WS}') END")

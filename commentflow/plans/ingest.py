@@ -10,7 +10,7 @@ from commentflow.config import MESSAGE_FIELDS, TOPIC
 from commentflow.functions.messages import decode_messages, encode_message
 from commentflow.functions.missing import whole_number_text
 from commentflow.operators.cleaning import drop_incomplete
-from commentflow.plans.export import batched_lines, complete_lines
+from commentflow.plans.export import batched_lines
 from commentflow.plans.sql_parts import COMPLETE_SQL, NUMBERED_SQL
 from commentflow.session import run_dir
 from commentflow.sources.comments import read_batches, write_batches

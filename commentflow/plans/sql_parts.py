@@ -3,12 +3,12 @@
 from commentflow.config import MESSAGE_FIELDS, MISSING_TOKENS, VALID_LABELS
 
 
-def _quote(v: str) -> str:
+def quote_sql(v: str) -> str:
     return "'" + v.replace("'", "''") + "'"
 
 
-MISSING_LIST_SQL = "(" + ", ".join(_quote(t) for t in MISSING_TOKENS) + ")"
-VALID_LIST_SQL = "(" + ", ".join(_quote(t) for t in VALID_LABELS) + ")"
+MISSING_LIST_SQL = "(" + ", ".join(quote_sql(t) for t in MISSING_TOKENS) + ")"
+VALID_LIST_SQL = "(" + ", ".join(quote_sql(t) for t in VALID_LABELS) + ")"
 
 
 def present_sql(col: str) -> str:

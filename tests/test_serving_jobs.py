@@ -1,7 +1,6 @@
 """Request validation against reference SQL, and serving laws."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from commentflow.operators.requests import validate_requests
 from commentflow.plans import serving as SV
