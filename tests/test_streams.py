@@ -82,6 +82,10 @@ def test_count_batches_across_micro_batches(spark, sf01, topic_files, tmp_path):
     sizes = [r["count"] for r in rows.groupBy("batch_id").count().orderBy("batch_id").collect()]
     assert sizes == [100] * (m // 100)
     assert rows.select("partition", "offset").distinct().count() == rows.count()
+    # Unfiltered, the rows folder holds whole batches only, each written once.
+    raw = spark.read.schema(CB.ROWS_SCHEMA).parquet(os.path.join(out, "rows"))
+    per_batch = raw.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("epoch").alias("e"))
+    assert per_batch.where("n <> 100 OR e <> 1").count() == 0
     # Within one partition the batch number never decreases as the offset grows.
     ordered = rows.select("partition", "offset", "batch_id").orderBy("partition", "offset").collect()
     for a, b in zip(ordered, ordered[1:]):
