@@ -70,3 +70,35 @@ def predict_by_version(df: DataFrame, models: dict[str, PipelineModel], text_col
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def predict_wide(df: DataFrame, models: dict[str, PipelineModel], text_col: str,
+                 keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns, ``input_text`` and one struct column per model name
+    with that model's ``predicted_class_index`` and ``predicted_class_label``.
+
+    The models are applied one after another to the same rows, so the input
+    is read once and no join is needed to line their predictions up."""
+    cur = df.select(*keep, F.col(text_col).alias("__text"))
+    done: list[str] = []
+    for name, model in models.items():
+        scored = predict(cur, model, "__text", keep=[*keep, *done])
+        cur = scored.select(
+            *keep, *done, F.col("input_text").alias("__text"),
+            F.struct("predicted_class_index", "predicted_class_label").alias(name))
+        done.append(name)
+    return cur.select(*keep, F.col("__text").alias("input_text"), *done)
+
+
+def predict_many(df: DataFrame, models: dict[str, PipelineModel], text_col: str,
+                 keep: Sequence[str] = ()) -> DataFrame:
+    """One row per input row and model: ``keep`` columns, ``input_text``,
+    ``model_name``, ``predicted_class_index`` and ``predicted_class_label``,
+    each decoded with that model's own labels; the input is read once."""
+    wide = predict_wide(df, models, text_col, keep)
+    per_model = F.array(*[F.struct(F.lit(n).alias("model_name"), F.col(f"`{n}`.predicted_class_index")
+                                   .alias("predicted_class_index"),
+                                   F.col(f"`{n}`.predicted_class_label").alias("predicted_class_label"))
+                          for n in models])
+    return wide.select(*keep, "input_text", F.explode(per_model).alias("__p")).select(
+        *keep, "input_text", "__p.*")

@@ -16,7 +16,7 @@ from commentflow.operators.batching import count_batches as count_batches_op
 from commentflow.operators.cleaning import filter_labels, select_training_rows
 from commentflow.operators.model import fit_text_model, model_labels, train_series
 from commentflow.operators.ordinal import add_place
-from commentflow.operators.scoring import predict
+from commentflow.operators.scoring import predict, predict_many, predict_wide
 from commentflow.operators.training_sets import disjoint_sets, fractional_sets
 from commentflow.plans.export import complete_lines, cumulative_lines, usable_lines
 from commentflow.session import run_dir
@@ -86,12 +86,9 @@ def _evaluation_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _version_predictions(versions, lines: DataFrame, keep=("line_no", "Sentiment")) -> DataFrame:
-    parts = [predict(lines, v.model, "CommentText", keep=list(keep)).withColumn("model_name", F.lit(name))
-             for name, v in versions.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every line scored by every version, in one pass over the lines."""
+    models = {name: v.model for name, v in versions.items()}
+    return predict_many(lines, models, "CommentText", keep=list(keep))
 
 
 def _cumulative_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,17 +209,16 @@ def reload_saved_models(spark: SparkSession, folder: str) -> DataFrame:
     root = models_root(spark)
     versions, _ = cumulative_versions(spark, folder, root)
     lines = usable_lines(spark, folder).select("line_no", "CommentText")
-    parts = []
+    models = {}
     for name, v in versions.items():
-        reloaded = load_model(spark, root, name)
-        before = predict(lines, v.model, "CommentText", keep=["line_no"]).select(
-            "line_no", F.col("predicted_class_index").alias("before"))
-        after = predict(lines, reloaded, "CommentText", keep=["line_no"]).select(
-            "line_no", F.col("predicted_class_index").alias("after"))
-        parts.append(before.join(after, "line_no").withColumn("model_name", F.lit(name)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        models[f"{name} before"] = v.model
+        models[f"{name} after"] = load_model(spark, root, name)
+    wide = predict_wide(lines, models, "CommentText", keep=["line_no"])
+    pairs = F.array(*[F.struct(F.lit(name).alias("model_name"),
+                               F.col(f"`{name} before`.predicted_class_index").alias("before"),
+                               F.col(f"`{name} after`.predicted_class_index").alias("after"))
+                      for name in versions])
+    out = wide.select("line_no", F.explode(pairs).alias("__v")).select("line_no", "__v.*")
     return out.select("model_name", "line_no", "before", "after")
 
 
