@@ -1,6 +1,6 @@
 """Constants shared by the jobs.
 
-The values that define the data contract live here together, so a caller can
+The values that define how the data is read and cleaned live here together, so a caller can
 override them in one place.
 """
 

@@ -3,7 +3,7 @@ logistic regression, as one MLlib ``PipelineModel``.
 
 The vocabulary is computed with DataFrame operators (ties broken by term, so
 it does not depend on partitioning) and handed to ``CountVectorizerModel``;
-everything else is the stock MLlib stage with the reference parameters.
+everything else is the stock MLlib stage with the parameters given below.
 """
 
 from __future__ import annotations
