@@ -28,6 +28,7 @@ def request_check(body: str | Column):
         .when(v.isNull(), F.lit("malformed JSON"))
         .when(~shape.startswith("OBJECT<"), F.lit("body is not a JSON object"))
         .when(value.isNull(), F.lit("Missing 'text' in request"))
+        .when(value_type == "VOID", F.lit("'text' is null"))
         .when(value_type != "STRING", F.concat(F.lit("'text' is not a string but "), F.lower(value_type)))
     )
     text = F.when(error.isNull(), _call("try_variant_get", v, F.lit("$.text"), F.lit("string")))

@@ -32,11 +32,17 @@ def validate_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     return requests(spark, folder).select("request_id", "route", "model_name", "accepted", "text", "error")
 
 
-def write_rejected(spark: SparkSession, rejected: DataFrame, job: str) -> str:
-    """Write rejected requests (request_id, reason) to their own folder."""
-    path = run_dir(spark, f"rejected/{job}")
-    rejected.select("request_id", F.col("error").alias("reason")).write.mode("overwrite").parquet(path)
-    return path
+def write_checked(spark: SparkSession, checked: DataFrame, job: str) -> DataFrame:
+    """Write checked requests once, partitioned by ``accepted``: the
+    ``accepted=false`` folder is the side output of rejected requests with
+    their reason, and the accepted ones are read back (pruned to that
+    folder) for scoring, so the deduplication runs once per job."""
+    path = run_dir(spark, f"requests/{job}")
+    (checked.select("request_id", "route", "model_name", "text", F.col("error").alias("reason"),
+                    F.col("error").isNull().alias("accepted"))
+     .write.mode("overwrite").partitionBy("accepted").parquet(path))
+    schema = "request_id bigint, route string, model_name string, text string, reason string, accepted boolean"
+    return spark.read.schema(schema).parquet(path).where(F.col("accepted"))
 
 
 def served_models(spark: SparkSession, folder: str, names) -> dict[str, PipelineModel]:
@@ -52,15 +58,14 @@ def served_models(spark: SparkSession, folder: str, names) -> dict[str, Pipeline
     return loaded
 
 
-def _route(spark: SparkSession, folder: str, route: str, job: str) -> DataFrame:
+def _route(spark: SparkSession, folder: str, route: str) -> DataFrame:
     reqs = requests(spark, folder).where(F.col("route") == route)
-    write_rejected(spark, reqs.where(~F.col("accepted")), job)
-    return reqs.where(F.col("accepted"))
+    return write_checked(spark, reqs, route)
 
 
 def serve_label_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Label requests answered by model3, decoded with model3's labels."""
-    valid = _route(spark, folder, "label", "label")
+    valid = _route(spark, folder, "label")
     model = served_models(spark, folder, [LABEL_MODEL])[LABEL_MODEL]
     return predict(valid, model, "text", keep=["request_id"]).select(
         "request_id", "input_text", "predicted_class_index", "predicted_class_label")
@@ -68,7 +73,7 @@ def serve_label_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def serve_class_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Probability requests answered by model2: label and per-label probabilities."""
-    valid = _route(spark, folder, "probabilities", "probabilities")
+    valid = _route(spark, folder, "probabilities")
     model = served_models(spark, folder, [PROBABILITY_MODEL])[PROBABILITY_MODEL]
     return predict(valid, model, "text", keep=["request_id"], probabilities=True).select(
         "request_id", "input_text", "predicted_class_index", "predicted_class_label", "class_probabilities")
@@ -76,22 +81,20 @@ def serve_class_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 
 def serve_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Keyword requests answered with the text's non-stop-word tokens."""
-    valid = _route(spark, folder, "keywords", "keywords")
+    valid = _route(spark, folder, "keywords")
     return extract_keywords(valid, "text", keep=["request_id"]).select(
         "request_id", "input_text", "filtered_tokens")
 
 
 def serve_by_model_version(spark: SparkSession, folder: str) -> DataFrame:
     """Requests naming a version, scored and decoded by that version; invalid
-    bodies and unknown versions go to the side folder with the reason."""
+    bodies and unknown versions go to the side output with the reason."""
     reqs = requests(spark, folder).where(F.col("model_name").isNotNull())
     models = served_models(spark, folder, ["model1", "model2", "model3"])
     known = F.col("model_name").isin(*models.keys())
     reason = F.when(~F.col("accepted"), F.col("error")).when(
         ~known, F.concat(F.col("model_name"), F.lit(" not found")))
-    checked = reqs.withColumn("error", reason)
-    write_rejected(spark, checked.where(F.col("error").isNotNull()), "by_version")
-    valid = checked.where(F.col("error").isNull())
+    valid = write_checked(spark, reqs.withColumn("error", reason), "by_version")
     parts = [predict(valid.where(F.col("model_name") == name), m, "text", keep=["request_id", "model_name"])
              for name, m in models.items()]
     out = parts[0]
@@ -100,7 +103,6 @@ def serve_by_model_version(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("request_id", "model_name", "input_text", "predicted_class_index", "predicted_class_label")
 
 
-# Validation without the error text, whose wording is open.
 VALIDATED_REQUESTS_SQL = """
 WITH r AS (SELECT DISTINCT ON (request_id) * FROM score_requests),
 j AS (SELECT *, TRY_CAST(body AS JSON) AS j FROM r),
