@@ -14,7 +14,8 @@ def parse_label_list(json_text: str | Column) -> Column:
     v = F.call_function("try_parse_json", c)
     shape = F.call_function("schema_of_variant", v)
     arr = F.call_function("try_variant_get", v, F.lit("$"), F.lit("array<string>"))
-    is_strings = (shape == "ARRAY<STRING>") | ((shape == "ARRAY<VOID>") & (F.size(arr) == 0))
+    no_nulls = F.forall(arr, lambda x: x.isNotNull())
+    is_strings = ((shape == "ARRAY<STRING>") & no_nulls) | ((shape == "ARRAY<VOID>") & (F.size(arr) == 0))
     return F.when(is_strings, arr)
 
 

@@ -187,7 +187,8 @@ def test_probability_map_names_missing_positions(spark):
 
 @pytest.mark.parametrize("text,labels", [
     ('["Positive", "Negative"]', ["Positive", "Negative"]), ("[]", []), ('["a", 1]', None),
-    ('{"0": "a"}', None), ('["a"', None), (None, None), ("null", None), (' [" x "] ', [" x "])])
+    ('{"0": "a"}', None), ('["a"', None), (None, None), ("null", None), (' [" x "] ', [" x "]),
+    ('["a", null]', None), ("[null]", None)])
 def test_label_files(spark, text, labels):
     df = spark.createDataFrame([(text,)], "j string")
     assert df.select(parse_label_list("j").alias("l")).first().l == labels
