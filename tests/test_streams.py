@@ -111,3 +111,22 @@ def test_window_counts_match_table(spark, sf01, topic_files, tmp_path):
         F.count(F.lit(1)).alias("messages"))
     cols = ["batch_id", "window_start", "window_end", "messages"]
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_stream_labels_equal_table_labels(spark, sf01, topic_files, tmp_path):
+    from commentflow.operators.model import fit_text_model
+    from commentflow.operators.scoring import predict
+    from commentflow.plans.export import usable_lines
+    from commentflow.streaming import scoring as SC
+
+    model = fit_text_model(usable_lines(spark, sf01).where("line_no % 4 = 0"))
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    _copy(topic_files, src)
+    SC.stream_label_comments(spark, src, model, out, ck, max_files_per_trigger=2)
+    schema = ("partition int, offset bigint, input_text string, predicted_class_index double, "
+              "predicted_class_label string")
+    got = SC.read_output(spark, out, schema)
+    texts = TP.decodable_messages(spark, sf01).where(F.col("CommentText").isNotNull())
+    want = predict(texts, model, "CommentText", keep=["partition", "offset"])
+    cols = ["partition", "offset", "input_text", "predicted_class_index", "predicted_class_label"]
+    assert _rows(got, cols) == _rows(want, cols)
