@@ -4,6 +4,9 @@ logistic regression, as one MLlib ``PipelineModel``.
 The vocabulary is computed with DataFrame operators (ties broken by term, so
 it does not depend on partitioning) and handed to ``CountVectorizerModel``;
 everything else is the stock MLlib stage with the parameters given below.
+The stages are fitted one by one over a single persisted tokenization of the
+training set and assembled into the same ``PipelineModel`` that
+``Pipeline.fit`` would return.
 """
 
 from __future__ import annotations
@@ -12,27 +15,20 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, CountVectorizerModel, StringIndexer, StringIndexerModel, Tokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentflow.config import LABEL_COL, MAX_ITER, SEED, TEXT_COL, VOCAB_SIZE
-from commentflow.functions.text import remove_stop_words, stop_word_remover, tokenize
+from commentflow.functions.text import stop_word_remover
 from commentflow.operators.balance import MAX_CLASSES, balance_classes, class_counts, class_keep_rates
 from commentflow.operators.features import build_vocabulary
 from commentflow.session import bounded_broadcast, materialize
 from commentflow.sources.models import export_labels, save_model
 
 
-def vocabulary_terms(df: DataFrame, text_col: str, size: int) -> list[str]:
-    """The model vocabulary (at most ``size`` terms) in index order."""
-    terms = remove_stop_words(tokenize(df.select(text_col), text_col, "__w"), "__w", "__t")
-    vocab = build_vocabulary(terms, "__t", size)
-    return [r["term"] for r in vocab.orderBy("term_index").collect()]
-
-
 def fit_text_model(df: DataFrame, text_col: str = TEXT_COL, label_col: str = LABEL_COL,
                    vocab_size: int = VOCAB_SIZE, max_iter: int = MAX_ITER,
                    reg_param: float = 0.0, prepared: bool = False) -> PipelineModel:
@@ -49,19 +45,25 @@ def fit_text_model(df: DataFrame, text_col: str = TEXT_COL, label_col: str = LAB
         n_classes = train.select(label_col).distinct().count()
         if n_classes < 2:
             raise ValueError(f"need at least two classes to fit, found {n_classes}")
-    terms = vocabulary_terms(train, text_col, vocab_size)
-    if not terms:
-        raise ValueError("the training texts have no terms")
-    stages = [
-        StringIndexer(inputCol=label_col, outputCol="label", stringOrderType="frequencyDesc"),
-        Tokenizer(inputCol=text_col, outputCol="words"),
-        stop_word_remover("words", "filtered"),
-        CountVectorizerModel.from_vocabulary(terms, inputCol="filtered", outputCol="rawFeatures"),
-        IDF(inputCol="rawFeatures", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
-                           regParam=reg_param),
-    ]
-    return Pipeline(stages=stages).fit(train)
+    indexer = StringIndexer(inputCol=label_col, outputCol="label", stringOrderType="frequencyDesc").fit(train)
+    tokenizer = Tokenizer(inputCol=text_col, outputCol="words")
+    remover = stop_word_remover("words", "filtered")
+    # Tokenize once: the vocabulary, IDF and classifier passes all read this.
+    tokens = remover.transform(tokenizer.transform(indexer.transform(train))).select(
+        "label", "filtered").persist()
+    try:
+        vocab = build_vocabulary(tokens, "filtered", vocab_size)
+        terms = [r["term"] for r in vocab.orderBy("term_index").collect()]
+        if not terms:
+            raise ValueError("the training texts have no terms")
+        counter = CountVectorizerModel.from_vocabulary(terms, inputCol="filtered", outputCol="rawFeatures")
+        counted = counter.transform(tokens)
+        idf = IDF(inputCol="rawFeatures", outputCol="features").fit(counted)
+        classifier = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
+                                        regParam=reg_param).fit(idf.transform(counted))
+    finally:
+        tokens.unpersist()
+    return PipelineModel(stages=[indexer, tokenizer, remover, counter, idf, classifier])
 
 
 def model_labels(model: PipelineModel) -> list[str]:
