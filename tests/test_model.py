@@ -160,3 +160,32 @@ def test_video_mix_counts_every_usable_line_twice(spark, sf01):
               .groupBy("VideoID", "Sentiment").count())
     got = {(r.VideoID, r.Sentiment): r.labelled for r in mix.where("labelled > 0").collect()}
     assert got == {(r.VideoID, r.Sentiment): r["count"] for r in direct.collect()}
+
+
+def test_random_balancing_bound_on_the_export(spark, sf01):
+    from commentflow.plans import export as X
+
+    kept = X.balance_sentiment_classes(spark, sf01)
+    counts = {r.Sentiment: r.rows for r in X.sentiment_class_counts(spark, sf01).collect()}
+    got = {r.Sentiment: r["count"] for r in kept.groupBy("Sentiment").count().collect()}
+    m = min(counts.values())
+    for label, c in counts.items():
+        if c == m:
+            assert got[label] == m
+        else:
+            assert abs(got[label] - m) <= 5 * math.sqrt(m * (1 - m / c)) + 1
+    usable = X.training_rows(spark, sf01)
+    assert kept.join(usable, ["line_no", "CommentText", "Sentiment"], "left_anti").count() == 0
+
+
+def test_exported_label_dictionaries(spark, sf01):
+    rows = TR.export_label_dictionaries(spark, sf01).collect()
+    by_model = {}
+    for r in rows:
+        by_model.setdefault(r.model_name, []).append(r)
+    assert set(by_model) == {"model1", "model2", "model3"}
+    for entries in by_model.values():
+        entries.sort(key=lambda r: r.class_index)
+        assert [r.class_index for r in entries] == list(range(len(entries)))
+        labels = [r.label for r in entries]
+        assert len(set(labels)) == len(labels) and set(labels) <= {"Positive", "Negative", "Neutral"}
