@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest row count a lookup table may have before it is joined by shuffle
 # instead of broadcast.
@@ -58,10 +59,17 @@ def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     makes anyway); a table within the bound is rebuilt from them as a local
     relation and marked for broadcast, so its upstream is not recomputed by
     the join.  A larger table is returned as is and joined by shuffle."""
-    rows = small.take(max_rows + 1)
+    # Timestamps travel as epoch microseconds, so the driver's local time
+    # zone (and its daylight-saving gaps) cannot shift them.
+    stamps = [f.name for f in small.schema.fields if isinstance(f.dataType, T.TimestampType)]
+    plain = small.select(*[F.unix_micros(F.col(f"`{c}`")).alias(c) if c in stamps else F.col(f"`{c}`")
+                           for c in small.columns])
+    rows = plain.take(max_rows + 1)
     if len(rows) > max_rows:
         return small
-    return F.broadcast(small.sparkSession.createDataFrame(rows, small.schema))
+    local = small.sparkSession.createDataFrame(rows, plain.schema)
+    return F.broadcast(local.select(*[F.timestamp_micros(F.col(f"`{c}`")).alias(c) if c in stamps
+                                      else F.col(f"`{c}`") for c in small.columns]))
 
 
 def exists(spark: SparkSession, path: str) -> bool:

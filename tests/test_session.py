@@ -34,3 +34,11 @@ def test_lookup_over_the_bound_is_not_forced_to_broadcast(spark):
         assert joined.count() == 10_000
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_broadcast_lookup_keeps_timestamps_exact(spark):
+    # Window starts around a daylight-saving change in a zone that has one.
+    df = spark.createDataFrame([("2026-03-29 00:55:00",), ("2026-10-25 00:05:00",), ("2026-10-25 01:05:00",)],
+                               "t string").select(F.to_timestamp("t").alias("ts"))
+    lookup = bounded_broadcast(df.withColumn("n", F.lit(1)))
+    assert df.join(lookup, "ts").count() == 3
