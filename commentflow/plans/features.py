@@ -12,6 +12,7 @@ from commentflow.operators.features import build_vocabulary as build_vocabulary_
 from commentflow.operators.features import line_term_counts, term_counts, tfidf, vocabulary_statistics, with_idf
 from commentflow.plans.export import cumulative_lines, usable_lines
 from commentflow.plans.sql_parts import NUMBERED_SQL, USABLE_SQL, VALID_LIST_SQL, quote_sql
+from commentflow.session import materialize
 from commentflow.sources.tables import read_export
 
 
@@ -55,23 +56,31 @@ def vocabulary_per_training_set(spark: SparkSession, folder: str) -> DataFrame:
     return vocab.select("model_name", "term", "term_index", "total_count")
 
 
-def _usable_vocabulary(spark: SparkSession, folder: str):
-    """Per-line term counts of usable lines and the vocabulary with IDF."""
+def _usable_line_terms(spark: SparkSession, folder: str, reused: bool) -> DataFrame:
+    """Per-line term counts of usable lines; written to the shared folder
+    when both the vocabulary and the final join read them, so the text is
+    tokenized and shuffled once."""
     line_terms = line_term_counts(usable_terms(spark, folder), "terms", ["line_no"])
+    return materialize(line_terms) if reused else line_terms
+
+
+def _usable_vocabulary(spark: SparkSession, folder: str, reused: bool = True):
+    """Per-line term counts of usable lines and the vocabulary with IDF."""
+    line_terms = _usable_line_terms(spark, folder, reused)
     n = usable_lines(spark, folder).count()
     return line_terms, with_idf(vocabulary_statistics(line_terms), n)
 
 
 def term_count_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Sparse raw term counts of every usable line over the vocabulary."""
-    line_terms = line_term_counts(usable_terms(spark, folder), "terms", ["line_no"])
+    line_terms = _usable_line_terms(spark, folder, reused=True)
     vocab = vocabulary_statistics(line_terms).select("term", "term_index")
     return term_counts(line_terms, vocab).select("line_no", "term_index", "term", "count")
 
 
 def fit_idf_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Document frequency and IDF of each vocabulary term over usable lines."""
-    _, vocab = _usable_vocabulary(spark, folder)
+    _, vocab = _usable_vocabulary(spark, folder, reused=False)
     return vocab.select("term_index", "term", "doc_freq", "idf")
 
 
