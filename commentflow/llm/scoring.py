@@ -24,7 +24,7 @@ from commentflow.llm.words import slices, text_bytes, word_hashes
 from commentflow.sources.tables import read_table
 
 DEPTH = 5
-MAX_NODES = 60_000  # at most 65,536
+MAX_NODES = 40_000  # at most 65,536
 # A byte that UTF-8 never uses: it fills the context before a text and ends the text.
 END = 255
 # Distinct byte sequences or words that a task holds before it passes their counts on.
@@ -160,8 +160,8 @@ class ContextTree:
 
         ends = np.cumsum([len(level) for level in levels])
         spans = [slice(end - len(level), end) for end, level in zip(ends.tolist(), levels, strict=True)]
-        leaf = np.ones((len(ids), 255), np.float32)  # weight of stopping at a node
-        below, rest = np.zeros((len(ids), 255), np.float64), counts.copy()
+        leaf = np.ones((len(ids), 255), np.float16)  # weight of stopping at a node
+        below, rest = np.zeros((len(ids), 255), np.float32), counts.copy()
         for span in spans[:0:-1]:
             np.subtract.at(rest, shorter[span], counts[span])
         for span in _blocks(spans)[::-1]:  # longest contexts first
