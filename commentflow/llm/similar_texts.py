@@ -5,7 +5,8 @@ one of these in common, but for a chance of ``(1 - similarity) ** posted``, so s
 only where a posted shingle is shared.  There they form a tree: each node holds
 the range of sizes and the combined shingle bitmap of what lies below, and two trees
 are descended together, leaving out pairs of nodes that can't hold an overlap large
-enough.  Pairs of sets left at the end are compared shingle by shingle.
+enough.  Pairs of sets left at the end are compared shingle by shingle, by 32 bits of
+their hashes, which finds a shared shingle too many in one of 10,000 pairs of usual length.
 """
 
 from __future__ import annotations
@@ -92,7 +93,7 @@ class _Tree:
         sizes = np.array([len(s) for s in sets])
         bitmaps = np.zeros((len(sets), bits), bool)
         for row, s in zip(bitmaps, sets, strict=True):
-            row[s & np.uint64(bits - 1)] = True
+            row[s & s.dtype.type(bits - 1)] = True
         # Shingles that share a bit with another one of their set can't be told from the bitmap.
         hidden = sizes - bitmaps.sum(1)
         self.levels = [(np.packbits(bitmaps, axis=1).view(np.uint64), sizes, sizes, hidden)]
@@ -190,13 +191,13 @@ def similar_texts(docs: DataFrame, id: str = "doc_id", text: str = "text", perce
             for part in slices(batch):
                 found = [s for s in shingle_sets(part["text"], width) if len(s)]
                 yield pa.RecordBatch.from_arrays([pa.array([int(_set_hash(s)) for s in found], pa.int64()),
-                                                  pa.array([s.tobytes() for s in found], pa.binary())], ["set", "shingles"])
+                                                  pa.array([(s >> np.uint64(32)).astype(np.uint32).tobytes() for s in found], pa.binary())], ["set", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unit in runs(batches, "unit"):
             ids, first = np.unique(unit["set"].to_numpy(), return_index=True)
             if len(ids) > 1:
-                members = [np.frombuffer(x.as_buffer(), np.uint64) for x in unit["shingles"].take(first)]
+                members = [np.frombuffer(x.as_buffer(), np.uint32) for x in unit["shingles"].take(first)]
                 links = spanning_links(ids, members, unit["side"].to_numpy()[first], percent)
                 if links:
                     yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links, strict=True)], ["a", "b"])

@@ -37,6 +37,7 @@ def lowered() -> np.ndarray:
 
 
 _BYTE_VALUES = mix(lowered().astype(np.uint64) + np.uint64(1))
+_CASED_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 @lru_cache(maxsize=2)
@@ -68,6 +69,14 @@ def slices(batch: pa.RecordBatch, text: str = "text", size: int = SLICE_BYTES) -
         at = end
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, cased: bool = False) -> np.ndarray:
+    """A hash for the bytes of each span, without regard to the case of A-Z unless ``cased``."""
+    power, inverse = _powers(1 << int(len(data)).bit_length())
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_CASED_VALUES if cased else _BYTE_VALUES)[data] * power[:len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[np.minimum(starts, len(inverse) - 1)])
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word of all texts in order, and where each text's words begin and end."""
     data, bounds = text_bytes(texts)
@@ -78,10 +87,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     cut[bounds] = True
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | cut[:-1]))
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | cut[1:])) + 1
-    power, inverse = _powers(1 << int(len(data)).bit_length())
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * power[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts]), np.searchsorted(starts, bounds)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, bounds)
 
 
 def shingle_sets(texts: pa.Array, width: int = 5) -> list[np.ndarray]:
