@@ -214,6 +214,19 @@ def similar_texts(docs: DataFrame, id: str = "doc_id", text: str = "text", perce
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("row").getField(id)).alias("component_id"))
 
 
+def first_of_similar(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` without the rows whose group of similar texts has one with a smaller id.
+
+    Of rows with equal texts and ids, and of groups without ids, one stays, and so do all texts without words.
+    """
+    key = F.xxhash64(F.col(f"`{id}`"), F.col(f"`{text}`"))
+    groups = similar_texts(docs.select(id, text, key.alias("key")), id, text).where("n_shingles > 0")
+    # The others' keys are few against all texts, so the texts seldom have to move.
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col(id).isNull(), id, "key")).getField("key").alias("first"))
+    groups = groups.alias("a").join(first.alias("b"), F.col("a.component_id").eqNullSafe(F.col("b.component_id")))
+    return docs.withColumn("key_", key).join(groups.where("key != first").select(F.col("key").alias("key_")).distinct(), "key_", "left_anti").drop("key_")
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return similar_texts(read_table(spark, folder, "documents").select("doc_id", "text"))
