@@ -47,23 +47,6 @@ def _shingles(words: str) -> Column:
     return F.transform(places, lambda i: F.xxhash64(*[F.get(words, i + (k - 1)) for k in range(WIDTH)]))
 
 
-def _band(shingles: Column, band: int) -> Column:
-    return F.array_min(F.transform(shingles, lambda x: F.xxhash64(x, F.lit(band))))
-
-
-def _least(shingles: str, band: int) -> Column:
-    return F.array_min(F.transform(shingles, lambda x: F.struct(F.xxhash64(x, F.lit(band)).alias("hash"), x.alias("shingle"))))["shingle"]
-
-
-def _windows(size: int, notices: list) -> Column:
-    """The windows of ``size`` shingles around ``hits`` that share a band with one of ``notices``."""
-    step = max(1, size // 4)
-    starts = F.array_distinct(F.flatten(F.transform("hits", lambda hit: F.sequence(
-        1 + step * F.ceil(F.greatest(hit - size, F.lit(0)) / step).cast("int"), hit, F.lit(step)))))
-    starts = F.filter(starts, lambda start: _retrieved(start, size, notices))
-    return F.transform(starts, lambda start: F.struct(start.alias("start"), F.lit(size).alias("size")))
-
-
 def find_notices(docs: DataFrame, notices: DataFrame, text: str = "text", percent: int = PERCENT) -> DataFrame:
     """A row for each place in ``docs`` that holds at least ``percent`` % of a notice's five-word shingles.
 
@@ -71,42 +54,45 @@ def find_notices(docs: DataFrame, notices: DataFrame, text: str = "text", percen
     the window begins, from 0) and shared (the part of the notice's shingles found).  Of overlapping
     windows with the same notice the best counts, or the first of equals.  Texts that are null or empty match nothing.
     """
-    known = notices.where("notice is not null").distinct().withColumn("words", _words(F.col("notice"))).withColumn("wanted", F.array_distinct(_shingles("words")))
-    known = known.withColumn("size", F.size("wanted")).withColumn("bands", F.array(*[_band(F.col("wanted"), k) for k in range(BANDS)]))
-    least = [_least("wanted", k) for k in range(BANDS)]
-    listed = known.select("license", "notice", "wanted", "size", "bands", F.array_distinct(F.array(*least)).alias("telling")).collect()  # the short list itself
+    known = notices.where("notice is not null").distinct().withColumn("words", _words(F.col("notice")))
+    known = known.withColumn("wanted", F.array_distinct(_shingles("words"))).select("license", "notice", "wanted", F.size("wanted").alias("size"))
+    known = stored(known, "notices")
+    bands = known.select("size", F.explode("wanted").alias("shingle"), "notice").crossJoin(notices.sparkSession.range(BANDS).withColumnRenamed("id", "band"))
+    bands = bands.groupBy("notice", "size", "band").agg(F.min(F.struct(F.xxhash64("shingle", F.col("band").cast("int")).alias("least"), "shingle")).alias("m"))
+    bands = stored(bands.select("size", "band", "m.least", "m.shingle").distinct(), "bands")
+    # A band of a window can only equal a notice's if the window holds the shingle with that smallest hash, so
+    # windows are laid around such shingles only.
+    telling = [r.shingle for r in bands.select("shingle").distinct().collect()]  # of the short list of notices
+    most = known.agg(F.coalesce(F.max("size"), F.lit(0))).first()[0]
+
     kept = [c for c in docs.columns if c != text]
     rows = docs.select(F.struct(F.lit(0).alias("none_"), *[F.col(f"`{c}`") for c in kept]).alias("row"), _words(F.col(f"`{text}`")).alias("words"))
     rows = rows.withColumn("shingles", _shingles("words"))
-
-    # A band of a window can only equal a notice's if the window holds the shingle with that smallest hash,
-    # so only windows around such shingles need their bands computed.
-    telling = sorted({x for n in listed for x in n["telling"]})
-    rows = rows.withColumn("hits", F.filter(F.sequence(F.lit(1), F.size("shingles")), lambda i: F.element_at("shingles", i).isin(telling)))
-    rows = rows.where(F.size("hits") > 0)
-    found = [_windows(size, [n for n in listed if n["size"] == size]) for size in sorted({n["size"] for n in listed})]
-    windows = rows.withColumn("windows", F.concat(*found)).where(F.size("windows") > 0)
-    windows = windows.select("row", F.monotonically_increasing_id().alias("text_"), "shingles", F.inline("windows"))
-    windows = stored(windows.select("row", "text_", "start", "size", F.slice("shingles", F.greatest(F.col("start") - F.floor(F.col("size") / 4).cast("int"), F.lit(1)),
-                                                                           F.col("size") + 2 * F.floor(F.col("size") / 4).cast("int")).alias("held")), "windows")
-    matched = windows.join(F.broadcast(known.select("license", "notice", "wanted", "size")), "size")
+    hits = F.filter(F.sequence(F.lit(1), F.size("shingles")), lambda i: F.element_at("shingles", i).isin(telling))
+    hits = rows.select(F.monotonically_increasing_id().alias("text_"), "row", "shingles", F.explode(hits).alias("hit"))
+    low = F.greatest(F.col("hit") - 2 * most, F.lit(1))
+    hits = stored(hits.select("text_", "row", "hit", F.element_at("shingles", F.col("hit")).alias("shingle"), low.alias("low"),
+                              F.slice("shingles", low, F.lit(4 * most + 1)).alias("near")), "hits")
+
+    step = F.greatest(F.floor(F.col("size") / 4).cast("int"), F.lit(1))
+    first = 1 + step * F.ceil(F.greatest(F.col("hit") - F.col("size"), F.lit(0)) / step).cast("int")
+    windows = hits.join(F.broadcast(bands.select("size", "shingle").distinct()), "shingle")
+    windows = windows.withColumn("start", F.explode(F.sequence(first, "hit", step))).dropDuplicates(["text_", "size", "start"])
+    windows = windows.withColumn("window", F.slice("near", F.col("start") - F.col("low") + 1, F.col("size")))
+    minima = F.array(*[F.array_min(F.transform("window", lambda x: F.xxhash64(x, F.lit(k)))) for k in range(BANDS)])
+    retrieved = windows.withColumn("minima", minima).select("*", F.posexplode("minima").alias("band", "least")).drop("minima")
+    retrieved = retrieved.join(F.broadcast(bands.select("size", "band", "least").distinct()), ["size", "band", "least"]).dropDuplicates(["text_", "size", "start"])
+
+    # A notice may begin a little before or end after its window.
+    begin = F.greatest(F.col("start") - step, F.col("low"))
+    held = F.slice("near", begin - F.col("low") + 1, F.col("size") + 2 * step)
+    matched = retrieved.withColumn("held", held).join(F.broadcast(known), "size")
     matched = matched.withColumn("shared", F.size(F.array_intersect("wanted", "held")) / F.col("size")).where(F.col("shared") * 100 >= percent)
-    place = F.floor(F.col("start") / (F.col("size") + WIDTH))
+    place = F.floor(F.col("start") / (2 * F.col("size") + WIDTH)).alias("place")
     best = matched.groupBy("text_", "license", "notice", place).agg(F.min_by(F.struct("row", "start", "shared"), F.struct(-F.col("shared"), "start")).alias("best"))
     return best.select(*[F.col("best.row").getField(c).alias(c) for c in kept], "license", "notice", (F.col("best.start") - 1).alias("word"), "best.shared")
 
 
-def _retrieved(start: Column, size: int, notices: list) -> Column:
-    """Whether the window shares a band with a notice."""
-    if size == 1:
-        return F.element_at("shingles", start).isin([n["wanted"][0] for n in notices])
-    window = F.slice("shingles", start, F.lit(size))
-    hit = F.lit(False)
-    for band in range(BANDS):
-        hit = hit | _band(window, band).isin([n["bands"][band] for n in notices])
-    return hit
-
-
 def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The license notices in all documents."""
     notices = spark.createDataFrame(NOTICES, "license string, notice string")
