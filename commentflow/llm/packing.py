@@ -31,7 +31,7 @@ OTHER_EVERY = 128
 # How the byte-level vocabulary splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
-_HELD = 1_500_000
+_HELD = 400_000  # different words that are remembered
 
 # No byte that begins a white-space character: after a space, the next piece of text begins before that space.
 _BEGINS_WORD = np.ones(256, bool)

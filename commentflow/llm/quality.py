@@ -73,7 +73,7 @@ class TextClassifier:
                                           *[F.coalesce(F.col(c).cast("int"), F.lit(0)).alias(c) for c in classes]), "labelled")
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in (part for whole in batches for part in slices(whole)):
                 groups = batch["fold"].to_numpy() + sum(batch[c].to_numpy() * (2 << k) for k, c in enumerate(classes))
                 words, bounds = word_hashes(batch["text"])
                 for group in np.unique(groups):
@@ -97,7 +97,7 @@ class TextClassifier:
         halves = [weights((1,)), weights((0,))]
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in (part for whole in batches for part in slices(whole)):
                 for fold in (0, 1):
                     own = batch.filter(pa.array(batch["fold"].to_numpy() == fold))
                     if len(own):
@@ -106,7 +106,7 @@ class TextClassifier:
 
         table = labelled.mapInArrow(describe, "unwanted int, x array<double>").toArrow()
         y = table["unwanted"].to_numpy() if len(table) else np.zeros(0)
-        x = np.array(table["x"].to_pylist()).reshape(len(y), -1)
+        x = np.array(table["x"].to_pylist()) if len(y) else np.zeros((0, 1))
         self.weights = weights((0, 1))
         self.rate = (y.sum() + 0.5) / (len(y) + 1)
         self.middle, self.scale = (x.mean(0), x.std(0) + 1e-6) if len(y) else (0.0, 1.0)
