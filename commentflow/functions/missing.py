@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from commentflow.config import MISSING_TOKENS
 
 # A whole number written with an optional zero fraction: '3', '3.0', '-2.00'.
-WHOLE_NUMBER_PATTERN = r"^-?[0-9]+(\.0+)?$"
+WHOLE_NUMBER_PATTERN = r"^-?[0-9]+(\.0+)?\z"
 # The only accepted form of PublishedAt.
-INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 
 def is_missing(col: str | Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
@@ -48,9 +48,11 @@ def whole_number(col: str | Column) -> Column:
 
 def whole_number_text(col: str) -> Column:
     """Rewrite a whole number as plain integer text ('3.0' -> '3'); other text
-    is returned unchanged."""
+    is returned unchanged.  Numbers too long for a bigint only lose the fraction."""
     n = whole_number(col)
-    return F.when(n.isNotNull(), n.cast("string")).otherwise(F.col(col))
+    return (F.when(n.isNotNull(), n.cast("string"))
+            .when(F.col(col).rlike(WHOLE_NUMBER_PATTERN), F.regexp_replace(F.col(col), r"\.0+\z", ""))
+            .otherwise(F.col(col)))
 
 
 def utc_instant(col: str) -> Column:
