@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from commentflow.functions.json_text import is_single_value
+
 UNKNOWN = "unknown"
 
 
@@ -16,7 +18,7 @@ def parse_label_list(json_text: str | Column) -> Column:
     arr = F.call_function("try_variant_get", v, F.lit("$"), F.lit("array<string>"))
     no_nulls = F.forall(arr, lambda x: x.isNotNull())
     is_strings = ((shape == "ARRAY<STRING>") & no_nulls) | ((shape == "ARRAY<VOID>") & (F.size(arr) == 0))
-    return F.when(is_strings, arr)
+    return F.when(is_strings & is_single_value(c), arr)
 
 
 def decode_index(index: str | Column, labels: str | Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from commentflow.config import MESSAGE_FIELDS
+from commentflow.functions.json_text import is_single_value
 
 CORRUPT_FIELD = "_corrupt_record"
 
@@ -14,7 +15,8 @@ CORRUPT_FIELD = "_corrupt_record"
 # its unescaped value, any other scalar its JSON text, a missing key null.
 MESSAGE_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in MESSAGE_FIELDS])
 _PARSE_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD,
+                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _utf8_ok(value: Column, is_binary: bool) -> Column:
@@ -24,21 +26,13 @@ def _utf8_ok(value: Column, is_binary: bool) -> Column:
 
 
 def parse_message(value: Column, is_binary: bool = True) -> Column:
-    """Parse a message value (bytes or text) with one JSON parse.
+    """Parse a message value (bytes or text).
 
     Returns a struct of the six fields plus ``corrupt``, which is true when the
-    value is null, empty, not valid UTF-8, not JSON, truncated, or JSON that is
-    not an object.  A corrupt message has null fields.
-    """
-    text = value.cast("string")
-    parsed = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
-    corrupt = (
-        value.isNull()
-        | (F.length(text) == 0)
-        | ~_utf8_ok(value, is_binary)
-        | parsed.isNull()
-        | parsed[CORRUPT_FIELD].isNotNull()
-    )
+    value is null, empty, not valid UTF-8, not JSON, truncated, followed by
+    other text, or JSON that is not an object.  A corrupt message has null fields."""
+    parsed = F.from_json(value.cast("string"), _PARSE_SCHEMA, _PARSE_OPTIONS)
+    corrupt = failure_reason(value, is_binary).isNotNull()
     fields = [F.when(~corrupt, parsed[f]).alias(f) for f in MESSAGE_FIELDS]
     return F.struct(*fields, corrupt.alias("corrupt"))
 
@@ -73,4 +67,5 @@ def failure_reason(value: Column, is_binary: bool = True) -> Column:
         .when(F.length(text) == 0, F.lit("empty value"))
         .when(~_utf8_ok(value, is_binary), F.lit("invalid UTF-8"))
         .when(parsed.isNull() | parsed[CORRUPT_FIELD].isNotNull(), not_object)
+        .when(~is_single_value(text), F.lit("text after the JSON object"))
     )

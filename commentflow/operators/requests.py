@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commentflow.functions.json_text import is_single_value
+
 
 def _call(name: str, *cols) -> Column:
     return F.call_function(name, *cols)
@@ -26,8 +28,9 @@ def request_check(body: str | Column):
     error = (
         F.when(b.isNull(), F.lit("missing body"))
         .when(v.isNull(), F.lit("malformed JSON"))
+        .when(~is_single_value(b), F.lit("text after the JSON value"))
         .when(~shape.startswith("OBJECT<"), F.lit("body is not a JSON object"))
-        .when(value.isNull(), F.lit("Missing 'text' in request"))
+        .when(value.isNull(), F.lit("no key 'text'"))
         .when(value_type == "VOID", F.lit("'text' is null"))
         .when(value_type != "STRING", F.concat(F.lit("'text' is not a string but "), F.lower(value_type)))
     )
