@@ -3,7 +3,7 @@
 Every class keeps about as many rows as the smallest one: the smallest class
 is kept whole and each row of a class with ``c`` rows is kept with
 probability ``m / c``.  The per-class table has one row per label (a handful),
-so it is broadcast after a size check; the sample itself is one filter over
+so it is broadcast; the sample itself is one filter over
 one scan, not one scan per class.
 """
 
@@ -16,10 +16,7 @@ from pyspark.sql import functions as F
 
 from commentflow.config import ID_COL, LABEL_COL, SEED
 from commentflow.functions.draws import hash_draw, md5_draw
-from commentflow.session import bounded_broadcast
-
-# Label tables above this many rows per group are not treated as lookups.
-MAX_CLASSES = 10_000
+from commentflow.session import broadcast_lookup
 
 
 def class_counts(df: DataFrame, label_col: str = LABEL_COL, by: Sequence[str] = ()) -> DataFrame:
@@ -61,7 +58,7 @@ def balance_classes(df: DataFrame, label_col: str = LABEL_COL, seed: int = SEED,
     else:
         raise ValueError(f"unknown balancing method: {method}")
     if rates is None:
-        rates = bounded_broadcast(class_keep_rates(df, label_col, by), MAX_CLASSES)
+        rates = broadcast_lookup(class_keep_rates(df, label_col, by))
     rates = rates.select(*by, label_col, "rows", "min_rows", "keep_rate")
     joined = df.join(rates, [*by, label_col])
     tmp = draw_col or "__draw"

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from commentflow.config import BATCH_SIZE, MAX_BATCHES, WINDOW
 from commentflow.operators.ordinal import add_place
-from commentflow.session import bounded_broadcast
 
 
 def batch_of(place: str = "place", size: int = BATCH_SIZE):
@@ -34,6 +33,20 @@ def count_batches(df: DataFrame, order_by: Sequence[str], size: int = BATCH_SIZE
     return out.drop("__rows")
 
 
+def first_batches(df: DataFrame, order_by: Sequence[str], max_batches: int = MAX_BATCHES,
+                  size: int = BATCH_SIZE) -> DataFrame:
+    """The first ``max_batches`` full batches, with ``place``, ``batch_id`` and
+    ``full_batches`` (of these batches).
+
+    Each task passes on no more than its own first rows, so the rest of the
+    table is read but neither shuffled nor numbered."""
+    first = df.orderBy(*order_by).limit(max_batches * size)
+    placed = first.withColumn("place", F.row_number().over(Window.orderBy(*order_by)).cast("bigint"))
+    full = F.floor(F.count(F.lit(1)).over(Window.partitionBy()) / F.lit(size)).cast("bigint")
+    return (placed.withColumn("batch_id", batch_of("place", size).cast("bigint"))
+            .withColumn("full_batches", full).where(F.col("batch_id") <= F.col("full_batches")))
+
+
 def limit_batches(df: DataFrame, max_batches: int | None = MAX_BATCHES,
                   batch_col: str = "batch_id") -> DataFrame:
     """Keep batches 1 to ``max_batches``; ``None`` keeps all."""
@@ -58,4 +71,4 @@ def number_windows(df: DataFrame, start_col: str = "window_start") -> DataFrame:
     starts = df.select(start_col).distinct()
     ranked = starts.select(start_col, F.row_number().over(Window.orderBy(start_col))
                            .cast("bigint").alias("batch_id"))
-    return df.join(bounded_broadcast(ranked), start_col)
+    return df.join(ranked, start_col)

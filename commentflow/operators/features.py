@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentflow.config import VOCAB_SIZE
-from commentflow.session import bounded_broadcast
+from commentflow.session import broadcast_lookup
 
 
 def term_occurrences(df: DataFrame, tokens_col: str, keep: Sequence[str]) -> DataFrame:
@@ -86,7 +86,7 @@ def with_idf(vocab_stats: DataFrame, n_rows: DataFrame | int, by: Sequence[str]
     """Add ``idf = ln((N + 1) / (doc_freq + 1))``; ``n_rows`` is N, or a table
     of N (column ``n``) per group of ``by``."""
     if by:
-        stats = vocab_stats.join(bounded_broadcast(n_rows), list(by))
+        stats = vocab_stats.join(broadcast_lookup(n_rows), list(by))
     else:
         stats = vocab_stats.withColumn("n", F.lit(int(n_rows)).cast("bigint"))
     return stats.withColumn("idf", F.log((F.col("n") + 1) / (F.col("doc_freq") + 1))).drop("n")
@@ -95,9 +95,9 @@ def with_idf(vocab_stats: DataFrame, n_rows: DataFrame | int, by: Sequence[str]
 def term_counts(line_terms: DataFrame, vocabulary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sparse term counts over the vocabulary: the per-row counts of
     vocabulary terms with their ``term_index`` (and any other vocabulary
-    columns, such as ``idf``); other terms are ignored.  The vocabulary is
-    broadcast after a size check."""
-    return line_terms.join(bounded_broadcast(vocabulary), [*by, "term"])
+    columns, such as ``idf``); other terms are ignored.  The vocabulary,
+    of a fixed size per group, is broadcast."""
+    return line_terms.join(broadcast_lookup(vocabulary), [*by, "term"])
 
 
 def tfidf(counts: DataFrame) -> DataFrame:

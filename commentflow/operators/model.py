@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from commentflow.config import LABEL_COL, MAX_ITER, SEED, TEXT_COL, VOCAB_SIZE
 from commentflow.functions.text import stop_word_remover
-from commentflow.operators.balance import MAX_CLASSES, balance_classes, class_counts, class_keep_rates
+from commentflow.operators.balance import balance_classes, class_counts, class_keep_rates
 from commentflow.operators.features import build_vocabulary
-from commentflow.session import bounded_broadcast, materialize
+from commentflow.session import broadcast_lookup, materialize
 from commentflow.sources.models import export_labels, save_model
 
 
@@ -38,13 +38,13 @@ def fit_text_model(df: DataFrame, text_col: str = TEXT_COL, label_col: str = LAB
     is logistic regression (softmax for more than two classes), unregularised
     by default, at most ``max_iter`` iterations.  The input is checkpointed
     first, since the fit reads it several times, unless ``prepared`` says it
-    is already a written table known to hold at least two classes."""
+    is already a written table with rows.  A set of one class gives a model
+    that always answers with it."""
     train = df.select(text_col, label_col)
     if not prepared:
         train = materialize(train)
-        n_classes = train.select(label_col).distinct().count()
-        if n_classes < 2:
-            raise ValueError(f"need at least two classes to fit, found {n_classes}")
+        if train.isEmpty():
+            raise ValueError("no rows to fit a model on")
     indexer = StringIndexer(inputCol=label_col, outputCol="label", stringOrderType="frequencyDesc").fit(train)
     tokenizer = Tokenizer(inputCol=text_col, outputCol="words")
     remover = stop_word_remover("words", "filtered")
@@ -91,24 +91,25 @@ class Version:
 def train_series(sets: DataFrame, names: Sequence[str], root: str | None = None,
                  balance_key: Sequence[str] = ("line_no",), text_col: str = TEXT_COL,
                  label_col: str = LABEL_COL, seed: int = SEED, set_col: str = "model_name",
-                 parallelism: int = 4, **fit_args) -> tuple[dict[str, Version], DataFrame]:
+                 parallelism: int = 4, min_classes: int = 1,
+                 **fit_args) -> tuple[dict[str, Version], DataFrame]:
     """Fit one model per set of ``sets`` (a ``set_col`` column names the set).
 
     Each version is balanced and fitted from scratch with its own vocabulary,
     IDF and label order, saved with its label list under ``root`` (when given),
     and reported as ``(model_name, label, class_index, set_rows, train_rows)``:
-    rows of the label before and after balancing.  A set with fewer than two
-    classes gives no version.  Up to ``parallelism`` versions are fitted at
+    rows of the label before and after balancing.  A set with fewer than
+    ``min_classes`` classes gives no version.  Up to ``parallelism`` versions are fitted at
     once."""
     spark: SparkSession = sets.sparkSession
     versions: dict[str, Version] = {}
     by = (set_col,)
     sets = sets.select(set_col, *balance_key, text_col, label_col)
-    rates = bounded_broadcast(class_keep_rates(sets, label_col, by), MAX_CLASSES)
+    rates = broadcast_lookup(class_keep_rates(sets, label_col, by))
     balanced = materialize(balance_classes(sets, label_col, seed, "random", list(balance_key),
                                            by=by, rates=rates))
     after = class_counts(balanced, label_col, by).withColumnRenamed("rows", "train_rows").collect()
-    fit_names = [n for n in names if len({r[label_col] for r in after if r[set_col] == n}) >= 2]
+    fit_names = [n for n in names if len({r[label_col] for r in after if r[set_col] == n}) >= min_classes]
 
     def fit_one(name: str) -> Version:
         part = balanced.where(F.col(set_col) == name)

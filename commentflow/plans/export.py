@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from commentflow.config import MESSAGE_FIELDS, SEED
 from commentflow.operators.balance import balance_classes, class_counts, class_keep_rates
 from commentflow.operators.batching import count_batches as count_batches_op
-from commentflow.operators.batching import limit_batches
+from commentflow.operators.batching import first_batches
 from commentflow.operators.cleaning import drop_incomplete, filter_labels, select_training_rows, type_export
 from commentflow.operators.ordinal import add_place
 from commentflow.operators.training_sets import cumulative_sets, disjoint_sets, fractional_sets
@@ -36,7 +36,7 @@ def batched_lines(spark: SparkSession, folder: str, keep_partial: bool = False)
 
 def cumulative_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the cumulative sets model1..model3 (full batches of 100)."""
-    return cumulative_sets(batched_lines(spark, folder))
+    return cumulative_sets(first_batches(complete_lines(spark, folder), ["line_no"]))
 
 
 def class_index_of(counts: DataFrame, rows_col: str, label_col: str, by: tuple[str, ...] = ()):
@@ -187,7 +187,7 @@ SELECT line_no, place, batch_id, batch_id <= full_batches AS batch_full FROM bat
 
 def first_three_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The first three full batches, the rows the consumer keeps before it stops."""
-    return limit_batches(batched_lines(spark, folder), 3).select("line_no", "batch_id", *MESSAGE_FIELDS)
+    return first_batches(complete_lines(spark, folder), ["line_no"]).select("line_no", "batch_id", *MESSAGE_FIELDS)
 
 
 FIRST_THREE_BATCHES_SQL = f"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commentflow.functions.labels import class_key, decode_index, parse_label_list
-from commentflow.session import bounded_broadcast
+from commentflow.session import broadcast_lookup
 from commentflow.sources.tables import read_table
 
 STALE_VERSION = "model1"
@@ -49,7 +49,7 @@ def read_label_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
 
 def _log_with_lists(spark: SparkSession, folder: str) -> DataFrame:
     log = read_table(spark, folder, "score_log")
-    return log.join(bounded_broadcast(current_label_lists(spark, folder)), "model_name", "left")
+    return log.join(broadcast_lookup(current_label_lists(spark, folder)), "model_name", "left")
 
 
 def decode_logged_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,10 +82,10 @@ def label_decoding_audit(spark: SparkSession, folder: str) -> DataFrame:
         F.col("labels").alias("stale_labels"))
     oldest = oldest_label_lists(spark, folder).withColumnRenamed("labels", "oldest_labels")
     log = (read_table(spark, folder, "score_log")
-           .join(bounded_broadcast(current), "model_name", "left")
-           .join(bounded_broadcast(oldest), "model_name", "left")
+           .join(broadcast_lookup(current), "model_name", "left")
+           .join(broadcast_lookup(oldest), "model_name", "left")
            .withColumn("__stale", F.lit(STALE_VERSION))
-           .join(bounded_broadcast(stale.withColumn("__stale", F.lit(STALE_VERSION))), "__stale", "left"))
+           .join(broadcast_lookup(stale.withColumn("__stale", F.lit(STALE_VERSION))), "__stale", "left"))
     out = log.select(
         "log_id", "model_name", "prediction",
         decode_index("prediction", "labels").alias("own_label"),

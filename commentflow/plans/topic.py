@@ -157,7 +157,7 @@ def train_time_slice_series(spark: SparkSession, folder: str) -> DataFrame:
     w = filter_labels(windowed_messages(spark, folder).where(F.col("batch_id") <= N_VERSIONS))
     w = w.where(F.col("CommentText").isNotNull()).withColumn("model_name", version_name(F.col("batch_id")))
     starts = w.select("model_name", "window_start").distinct()
-    _, summary = train_series(w, VERSION_NAMES, models_root(spark), balance_key=POSITION)
+    _, summary = train_series(w, VERSION_NAMES, models_root(spark), balance_key=POSITION, min_classes=2)
     return summary.join(starts, "model_name").select(
         "model_name", "label", "window_start", F.col("set_rows").alias("window_rows"), "train_rows")
 

@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder and size-checked broadcasts."""
+"""Session helpers: the shared work folder and tables kept there."""
 
 from __future__ import annotations
 
@@ -7,12 +7,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Largest row count a lookup table may have before it is joined by shuffle
-# instead of broadcast.
-BROADCAST_MAX_ROWS = 100_000
-
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
@@ -52,24 +46,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a lookup table only when it has at most ``max_rows`` rows.
+def broadcast_lookup(small: DataFrame) -> DataFrame:
+    """Write a lookup table once and broadcast it from there.
 
-    At most ``max_rows + 1`` rows are fetched (the round trip a broadcast
-    makes anyway); a table within the bound is rebuilt from them as a local
-    relation and marked for broadcast, so its upstream is not recomputed by
-    the join.  A larger table is returned as is and joined by shuffle."""
-    # Timestamps travel as epoch microseconds, so the driver's local time
-    # zone (and its daylight-saving gaps) cannot shift them.
-    stamps = [f.name for f in small.schema.fields if isinstance(f.dataType, T.TimestampType)]
-    plain = small.select(*[F.unix_micros(F.col(f"`{c}`")).alias(c) if c in stamps else F.col(f"`{c}`")
-                           for c in small.columns])
-    rows = plain.take(max_rows + 1)
-    if len(rows) > max_rows:
-        return small
-    local = small.sparkSession.createDataFrame(rows, plain.schema)
-    return F.broadcast(local.select(*[F.timestamp_micros(F.col(f"`{c}`")).alias(c) if c in stamps
-                                      else F.col(f"`{c}`") for c in small.columns]))
+    Only for tables whose size has a bound whatever the data's size: a row per
+    class, training set, model version or vocabulary term.  Others are joined
+    plainly, so that Spark picks the strategy by their measured size."""
+    return F.broadcast(materialize(small))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -78,7 +61,3 @@ def exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
-
-
-__all__ = ["work_dir", "run_dir", "materialize", "bounded_broadcast", "exists",
-           "BROADCAST_MAX_ROWS"]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
-from commentflow.operators.model import fit_text_model, model_labels
+from commentflow.operators.model import train_series, fit_text_model, model_labels
 from commentflow.operators.scoring import predict, predict_by_version
 from commentflow.plans import training as TR
 from commentflow.session import run_dir
@@ -189,3 +189,17 @@ def test_exported_label_dictionaries(spark, sf01):
         assert [r.class_index for r in entries] == list(range(len(entries)))
         labels = [r.label for r in entries]
         assert len(set(labels)) == len(labels) and set(labels) <= {"Positive", "Negative", "Neutral"}
+
+
+def test_series_keeps_sets_of_one_class(spark):
+    rows = [("model1", i, f"good word{i % 3}", "Positive") for i in range(6)]
+    rows += [("model2", i, f"bad word{i % 3}", ("Positive", "Negative")[i % 2]) for i in range(6)]
+    sets = spark.createDataFrame(rows, "model_name string, line_no bigint, CommentText string, Sentiment string")
+    versions, summary = train_series(sets, ["model1", "model2", "model3"])
+    assert versions["model1"].labels == ["Positive"]
+    got = {(r.model_name, r.label, r.set_rows, r.train_rows) for r in summary.collect()}
+    assert got == {("model1", "Positive", 6, 6), ("model2", "Positive", 3, 3), ("model2", "Negative", 3, 3)}
+    scored = versions["model1"].model.transform(sets.select("CommentText", "Sentiment").where("Sentiment = 'Positive'"))
+    assert {r.prediction for r in scored.select("prediction").collect()} == {0.0}
+    versions, _ = train_series(sets, ["model1", "model2"], min_classes=2)
+    assert list(versions) == ["model2"]

@@ -9,7 +9,7 @@ from commentflow.functions.labels import decode_index, parse_label_list, probabi
 from commentflow.functions.missing import is_missing, whole_number, whole_number_text
 from commentflow.functions.text import ENGLISH_STOP_WORDS, keywords, tokenize
 from commentflow.operators.balance import balance_classes, class_keep_rates
-from commentflow.operators.batching import count_batches, limit_batches
+from commentflow.operators.batching import count_batches, first_batches, limit_batches
 from commentflow.operators.features import (line_term_counts, term_counts, tfidf, vocabulary_statistics,
                                             with_idf)
 from commentflow.operators.ordinal import add_place
@@ -109,6 +109,15 @@ def test_full_count_batches(spark, n, batches):
     assert out.count() == 100 * len(batches)
 
 
+@pytest.mark.parametrize("n", [0, 99, 100, 250, 450])
+def test_first_batches_are_numbered_as_in_the_whole(spark, n):
+    df = spark.range(1, n + 1).select((F.col("id") * 7).alias("line_no")).repartition(5)
+    got = {(r.line_no, r.place, r.batch_id) for r in first_batches(df, ["line_no"]).collect()}
+    whole = limit_batches(count_batches(df, ["line_no"]), 3)
+    assert got == {(r.line_no, r.place, r.batch_id) for r in whole.collect()}
+    assert len(got) == min(n // 100, 3) * 100
+
+
 def test_partial_batch_and_limit(spark):
     df = spark.range(1, 251).withColumnRenamed("id", "line_no")
     out = count_batches(df, ["line_no"], keep_partial=True)

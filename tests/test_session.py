@@ -1,8 +1,8 @@
-"""Shared work folder and size-checked broadcasts."""
+"""Shared work folder and lookup tables."""
 
 from pyspark.sql import functions as F
 
-from commentflow.session import bounded_broadcast, run_dir, work_dir
+from commentflow.session import broadcast_lookup, run_dir, work_dir
 
 
 def test_work_dir_is_the_checkpoint_setting(spark):
@@ -12,33 +12,9 @@ def test_work_dir_is_the_checkpoint_setting(spark):
     assert a != b and a.startswith(work_dir(spark))
 
 
-def _strategy(df):
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def test_small_lookup_is_broadcast(spark):
+def test_lookup_is_written_once_and_broadcast(spark):
     big = spark.range(10_000).withColumn("k", F.col("id") % 10)
-    small = spark.range(10).withColumnRenamed("id", "k").withColumn("v", F.col("k") * 2)
-    joined = big.join(bounded_broadcast(small, max_rows=10), "k")
-    assert "BroadcastHashJoin" in _strategy(joined)
-    assert joined.count() == 10_000
-
-
-def test_lookup_over_the_bound_is_not_forced_to_broadcast(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        big = spark.range(10_000).withColumn("k", F.col("id") % 10)
-        small = spark.range(10).withColumnRenamed("id", "k")
-        joined = big.join(bounded_broadcast(small, max_rows=9), "k")
-        assert "BroadcastHashJoin" not in _strategy(joined)
-        assert joined.count() == 10_000
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
-def test_broadcast_lookup_keeps_timestamps_exact(spark):
-    # Window starts around a daylight-saving change in a zone that has one.
-    df = spark.createDataFrame([("2026-03-29 00:55:00",), ("2026-10-25 00:05:00",), ("2026-10-25 01:05:00",)],
-                               "t string").select(F.to_timestamp("t").alias("ts"))
-    lookup = bounded_broadcast(df.withColumn("n", F.lit(1)))
-    assert df.join(lookup, "ts").count() == 3
+    small = spark.range(10).select(F.col("id").alias("k"), F.timestamp_seconds("id").alias("at"))
+    joined = big.join(broadcast_lookup(small), "k")
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.where(F.unix_seconds("at") == F.col("k")).count() == 10_000

@@ -130,3 +130,27 @@ def test_stream_labels_equal_table_labels(spark, sf01, topic_files, tmp_path):
     want = predict(texts, model, "CommentText", keep=["partition", "offset"])
     cols = ["partition", "offset", "input_text", "predicted_class_index", "predicted_class_label"]
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_a_version_for_every_full_batch(spark, tmp_path):
+    from commentflow.functions.messages import encode_message
+    from commentflow.streaming import retrain as RT
+
+    def send(first, last):
+        """Messages made up for the test, one in three of them negative."""
+        ids = spark.range(first, last)
+        fields = ids.select("id", F.col("id").cast("string").alias("CommentID"), F.concat(F.lit("word"), F.col("id") % 9).alias("CommentText"),
+                            F.lit("v").alias("VideoID"), F.when(F.col("id") % 3 == 0, "Negative").otherwise("Positive").alias("Sentiment"),
+                            F.lit("0").alias("Likes"), F.lit("0").alias("Replies"))
+        (fields.select(F.lit(None).cast("binary").alias("key"), encode_message().alias("value"), F.lit("t").alias("topic"),
+                       F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_seconds("id").alias("timestamp"))
+         .coalesce(1).write.mode("append").parquet(src))
+
+    src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
+    seen = []
+    for first, last in [(0, 45), (45, 95)]:
+        send(first, last)
+        RT.retrain_on_new_batches(spark, src, out, f"{out}/models", ck, size=20)
+        seen.append({r.model_name: (r.batches, r.set_rows) for r in RT.read_versions(spark, out).collect()})
+    assert seen[0] == {"model1": (1, 20), "model2": (2, 40)}
+    assert seen[1] == {f"model{k}": (k, 20 * k) for k in (1, 2, 3, 4)}
