@@ -15,7 +15,7 @@ import pyarrow as pa
 
 # Texts are hashed in slices of about this many bytes, which bounds memory;
 # one longer text makes a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
