@@ -65,17 +65,18 @@ def remove_repeated(docs: DataFrame, id: str = "doc_id", text: str = "text", min
                        F.struct(F.lit(0).alias("none_"), *[F.col(f"`{c}`") for c in kept]).alias("row"))
     chunks = stored(_chunks(rows.select("id", "key", "text")), "chunks")
     place = F.struct("id", "key", "number")
-    repeated = chunks.groupBy("hash").agg(F.min(place).alias("original"), F.max(place).alias("latest")).where("original != latest")
-    marked = chunks.join(repeated.select("hash", "original"), "hash").withColumn("copy", place != F.col("original"))
+    repeated = chunks.groupBy("hash").agg(F.min(place).alias("original"), F.count("*").alias("n")).where("n > 1")
+    marked = chunks.join(repeated.select("hash", "original.key", "original.number").toDF("hash", "key_", "number_"), "hash")
+    marked = marked.withColumn("copy", (F.col("key") != F.col("key_")) | (F.col("number") != F.col("number_")))
 
+    # All of a text's chunks meet once; the windows and the last grouping keep them where they are.
+    marked = marked.groupBy("key").agg(F.collect_set(F.struct("copy", "number", "hash", "first", "last", "words")).alias("marks"))
+    marked = marked.select("key", F.inline("marks"))
     # Copies next to each other in a text make up one passage.
-    by_text = Window.partitionBy("key", "copy")
-    copies = marked.where("copy").dropDuplicates(["key", "number"])
-    copies = copies.withColumn("passage", F.col("number") - F.row_number().over(by_text.orderBy("number")))
-    copies = copies.withColumn("total", F.sum("words").over(Window.partitionBy("key", "passage"))).where(F.col("total") >= min_words)
-    marks = copies.select("key", "hash", "first", "last", "copy").union(
-        marked.where("not copy").select("key", "hash", "first", "last", "copy"))
-    marks = marks.groupBy("key").agg(F.collect_set(F.struct("hash", "first", "last", "copy")).alias("marks"))
+    passage = F.col("number") - F.row_number().over(Window.partitionBy("key", "copy").orderBy("number"))
+    marked = marked.withColumn("passage", passage)
+    marked = marked.withColumn("total", F.sum("words").over(Window.partitionBy("key", "copy", "passage"))).where(f"not copy or total >= {int(min_words)}")
+    marks = marked.groupBy("key").agg(F.collect_list(F.struct("hash", "first", "last", "copy")).alias("marks"))
     found = stored(rows.drop("id").join(marks, "key", "left"), "marked_texts")
 
     # Compare the bytes of what has equal hashes; unequal chunks with one hash are left alone, and hardly ever exist.
@@ -85,11 +86,13 @@ def remove_repeated(docs: DataFrame, id: str = "doc_id", text: str = "text", min
     unequal = [r.hash for r in texts.groupBy("hash").agg(F.min("chunk").alias("a"), F.max("chunk").alias("b")).where("a != b").select("hash").collect()]
 
     removed = F.filter("marks", lambda m: m["copy"] & ~m["hash"].isin(unequal))
-    rest = F.filter(F.split("text", _LINE_ENDS), lambda line, i: ~F.exists("removed", lambda m: (i + 1 >= m["first"]) & (i + 1 <= m["last"])))
-    lines = F.aggregate("removed", F.lit(0), lambda n, m: n + m["last"] - m["first"] + 1)
     result = found.withColumn("removed", F.coalesce(removed, F.array().cast(found.schema["marks"].dataType)))
+    gone = F.flatten(F.transform("removed", lambda m: F.sequence(m["first"], m["last"])))
+    result = result.withColumn("gone", gone).withColumn("lines", F.when(F.size("gone") > 0, F.split("text", _LINE_ENDS)))
+    left = F.array_except(F.sequence(F.lit(1), F.size("lines")), "gone")
+    rest = F.array_join(F.transform(left, lambda i: F.element_at("lines", i)), "")
     return result.select(*[F.col("row").getField(c).alias(c) for c in kept],
-                         F.when(F.size("removed") > 0, F.array_join(rest, "")).otherwise(F.col("text")).alias(text), lines.alias("removed_lines"))
+                         F.when(F.size("gone") > 0, rest).otherwise(F.col("text")).alias(text), F.size("gone").alias("removed_lines"))
 
 
 def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:

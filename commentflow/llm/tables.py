@@ -17,7 +17,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Work on the result never recomputes ``df``, also when an executor is lost.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
