@@ -70,22 +70,24 @@ def remove_repeated(docs: DataFrame, id: str = "doc_id", text: str = "text", min
     marked = marked.withColumn("copy", (F.col("key") != F.col("key_")) | (F.col("number") != F.col("number_")))
 
     # All of a text's chunks meet once; the windows and the last grouping keep them where they are.
-    marked = marked.groupBy("key").agg(F.collect_set(F.struct("copy", "number", "hash", "first", "last", "words")).alias("marks"))
+    marked = marked.groupBy("key").agg(F.collect_set(F.struct("copy", "number", "first", "last", "words")).alias("marks"))
     marked = marked.select("key", F.inline("marks"))
     # Copies next to each other in a text make up one passage.
     passage = F.col("number") - F.row_number().over(Window.partitionBy("key", "copy").orderBy("number"))
     marked = marked.withColumn("passage", passage)
     marked = marked.withColumn("total", F.sum("words").over(Window.partitionBy("key", "copy", "passage"))).where(f"not copy or total >= {int(min_words)}")
-    marks = marked.groupBy("key").agg(F.collect_list(F.struct("hash", "first", "last", "copy")).alias("marks"))
+    marks = marked.groupBy("key").agg(F.collect_list(F.struct("first", "last", "copy")).alias("marks"))
     found = stored(rows.drop("id").join(marks, "key", "left"), "marked_texts")
 
     # Compare the bytes of what has equal hashes; unequal chunks with one hash are left alone, and hardly ever exist.
     split = _with_chunks(found.where("marks is not null"))
-    texts = split.select(F.inline(F.transform("marks", lambda m: F.struct(
-        m["hash"].alias("hash"), _chunk_text(m["first"], m["last"]).alias("chunk")))))
+    texts = split.select(F.explode(F.transform("marks", lambda m: _chunk_text(m["first"], m["last"]))).alias("chunk")).withColumn("hash", F.xxhash64("chunk"))
     unequal = [r.hash for r in texts.groupBy("hash").agg(F.min("chunk").alias("a"), F.max("chunk").alias("b")).where("a != b").select("hash").collect()]
 
-    removed = F.filter("marks", lambda m: m["copy"] & ~m["hash"].isin(unequal))
+    removed = F.filter("marks", lambda m: m["copy"])
+    if unequal:
+        found = _with_chunks(found)
+        removed = F.filter(removed, lambda m: ~F.xxhash64(_chunk_text(m["first"], m["last"])).isin(unequal))
     result = found.withColumn("removed", F.coalesce(removed, F.array().cast(found.schema["marks"].dataType)))
     gone = F.flatten(F.transform("removed", lambda m: F.sequence(m["first"], m["last"])))
     result = result.withColumn("gone", gone).withColumn("lines", F.when(F.size("gone") > 0, F.split("text", _LINE_ENDS)))
