@@ -1,10 +1,10 @@
 import math
+import random
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from commentflow.llm import scoring
@@ -48,18 +48,75 @@ def test_words_without_a_broadcast_count_come_by_the_join(spark):
     assert scores[0] == scores[1]
 
 
+def plain_tree(texts):
+    """Counts of zeros and ones for each context and decision, and each node's log probability."""
+    counts, whole, longer = {}, {}, {}
+    for text in texts:
+        data = b"\xff" * 5 + (text or "").encode() + b"\xff"
+        for at in range(5, len(data)):
+            for size in range(6):
+                for bit in range(8):
+                    node = data[at - size:at], (data[at] | 256) >> (8 - bit)
+                    counts.setdefault(node, [0, 0])[data[at] >> (7 - bit) & 1] += 1
+    for node in sorted(counts, key=lambda n: -len(n[0])):
+        zeros, ones = counts[node]
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        both = own if len(node[0]) == 5 else np.logaddexp(own, longer[node]) - math.log(2)
+        whole[node] = both, 1.0 if len(node[0]) == 5 else math.exp(own - math.log(2) - both)
+        if node[0]:
+            shorter = node[0][1:], node[1]
+            longer[shorter] = longer.get(shorter, 0) + both
+    return counts, whole
+
+
+def plain_score(tree, text):
+    counts, whole = tree
+    data = b"\xff" * 5 + (text or "").encode() + b"\xff"
+    total = 0
+    for at in range(5, len(data)):
+        for bit in range(8):
+            mixed, left, last = 0, 1, 0.5
+            for size in range(6):
+                node = data[at - size:at], (data[at] | 256) >> (8 - bit)
+                if node in counts:
+                    last = (counts[node][1] + 0.5) / (sum(counts[node]) + 1)
+                    mixed += left * whole[node][1] * last
+                    left *= 1 - whole[node][1]
+            one = mixed + left * last
+            total += math.log10(one if data[at] >> (7 - bit) & 1 else 1 - one)
+    return total
+
+
+def test_every_context_counts_however_many_there_are(spark):
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz \u00e4", k=500)) for _ in range(100)]
+    assert len({t[i:i + 5] for t in texts for i in range(496)}) > 40_000
+    tree = plain_tree(texts)
+    asked = [*texts[:5], texts[0][:250] + texts[1][250:], "not in it", "", None, "\u4e2d"]
+    want = [plain_score(tree, t) for t in asked]
+    docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    for common in (10, 10**6):
+        model = scoring.fit(spark.createDataFrame([(t,) for t in texts], "text string"), common_grams=common)
+        found = [r.score for r in scoring.score_texts(docs, model).orderBy("doc_id").collect()]
+        assert np.allclose(found, want, rtol=1e-9)
+
+
 def test_probabilities_of_all_next_bytes_sum_to_one(spark):
-    docs = spark.createDataFrame(TEXTS, "doc_id long, text string")
-    tree = scoring.fit(docs, depth=3, max_nodes=50).tree
-    assert len(tree.step) <= 50
-    assert np.allclose((10.0 ** tree.log10.astype(float)).sum(1), 1, atol=1e-3)
+    model = scoring.fit(spark.createDataFrame(TEXTS, "doc_id long, text string"))
+    # Contexts seen often, once and never; the nearest byte comes first.
+    contexts = [int.from_bytes(c[::-1], "big") for c in (b"aaaaa", b" cat ", b"zzzat", b"#####")]
+    asked = spark.createDataFrame([(c << 8 | byte,) for c in contexts for byte in range(256)], "key long")
+    found = scoring.gram_scores(model.grams, asked, model.shared).toPandas()
+    sums = (10.0 ** found.log10).groupby(found.key // 256).sum()
+    assert len(found) == 1024 and len(sums) == 4 and np.allclose(sums, 1)
 
 
 def test_score_of_a_text_does_not_depend_on_its_neighbours(spark):
-    tree = scoring.fit(spark.createDataFrame(TEXTS, "doc_id long, text string")).tree
-    texts = [t for _, t in TEXTS]
-    together = tree.text_scores(pa.array(texts))
-    assert np.allclose(together, [tree.text_scores(pa.array([t], pa.string()))[0] for t in texts], rtol=1e-5)
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(TEXTS)], "doc_id long, text string")
+    model = scoring.fit(docs, common_grams=20)
+    together = [r.score for r in scoring.score_texts(docs.coalesce(1), model).orderBy("doc_id").collect()]
+    apart = [r.score for r in scoring.score_texts(docs.repartition(len(TEXTS), "doc_id"), model).orderBy("doc_id").collect()]
+    assert np.allclose(together, apart, rtol=1e-9)
 
 
 def test_no_rows(spark):
