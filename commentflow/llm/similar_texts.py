@@ -221,10 +221,14 @@ def first_of_similar(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     """
     key = F.xxhash64(F.col(f"`{id}`"), F.col(f"`{text}`"))
     groups = similar_texts(docs.select(id, text, key.alias("key")), id, text).where("n_shingles > 0")
-    # The others' keys are few against all texts, so the texts seldom have to move.
     first = groups.groupBy("component_id").agg(F.min(F.struct(F.col(id).isNull(), id, "key")).getField("key").alias("first"))
     groups = groups.alias("a").join(first.alias("b"), F.col("a.component_id").eqNullSafe(F.col("b.component_id")))
-    return docs.withColumn("key_", key).join(groups.where("key != first").select(F.col("key").alias("key_")).distinct(), "key_", "left_anti").drop("key_")
+    # Keys that go or repeat are few against all texts, so the other texts seldom have to move.
+    touched = groups.groupBy(F.col("key").alias("key_")).agg(F.max(F.col("key") == F.col("first")).alias("stays"), F.count("*").alias("rows"))
+    touched = stored(touched.where("not stays or rows > 1").select("key_", "stays"), "similar_rows")
+    docs = docs.withColumn("key_", key)
+    once = docs.join(touched.where("stays"), "key_", "left_semi").dropDuplicates(["key_"])
+    return docs.join(touched, "key_", "left_anti").unionByName(once).drop("key_")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,3 +72,12 @@ def test_other_columns_stay_and_no_rows_give_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b c", 2, "x")], "doc_id long, text string, size long, component string")
     assert st.similar_texts(docs).drop("n_shingles").collect() == [(1, 2, "x", 1)]
     assert st.similar_texts(docs.where("false")).count() == 0
+
+
+def test_one_of_similar_texts_stays_also_if_its_row_repeats(spark):
+    long = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, long), (1, long), (2, long), (2, long), (3, long + " more"), (4, "alone here"), (4, "alone here"), (5, "only once"), (6, " "), (6, " "),
+            (7, None), (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = sorted(map(tuple, st.first_of_similar(docs).collect()), key=str)
+    assert found == sorted([(1, long), (4, "alone here"), (5, "only once"), (6, " "), (6, " "), (7, None), (None, "no id")], key=str)
