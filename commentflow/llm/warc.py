@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import gzip
 import io
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commentflow.llm.tables import stored
 from commentflow.session import run_dir
 from commentflow.sources.tables import read_table
 
@@ -29,8 +30,8 @@ RECORDS = "headers map<string,string>, http string, payload binary"
 
 def base32_sha1(data: Column) -> Column:
     """The SHA-1 of bytes in upper-case base32: 32 characters."""
-    fives = F.transform(F.sequence(F.lit(0), F.lit(7)), lambda i: F.lpad(F.conv(F.substr(F.sha1(data), i * 5 + 1, F.lit(5)), 16, 32), 4, "0"))
-    return F.translate(F.array_join(fives, ""), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    fives = [F.lpad(F.conv(F.substring(F.sha1(data), k, 5), 16, 32), 4, "0") for k in range(1, 41, 5)]
+    return F.translate(F.concat(*fives), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
 def _uuid(*parts: Column) -> Column:
@@ -133,11 +134,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parsed, RECORDS)
 
 
-def captures(records: DataFrame) -> DataFrame:
+def captures(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row for each response or revisit, with the request and metadata that belong to it.
 
-    ``records`` has headers, http and payload and may have more columns, which are left out.  Returns id, type, url, date,
-    payload_digest, refers_to, http, payload, request (its HTTP header; null if there is none) and metadata (the texts
+    ``records`` has headers, http and payload and may have more columns, which are left out but for those of responses
+    named in ``keep``.  Returns id, type, url, date, payload_digest, refers_to, http, payload, request (its HTTP header; null if there is none) and metadata (the texts
     of all metadata records, in order of their ids).  Either record of a pair may name the other.  Requests and
     metadata of no response are left out.  A record that was archived twice counts twice if it is a
     response, and once otherwise.
@@ -157,7 +158,7 @@ def captures(records: DataFrame) -> DataFrame:
     links = links.groupBy("answer").agg(F.min("request").alias("request"), about.alias("about"))
     answers = records.where(answered).select(
         header("warc-record-id").alias("id"), header("warc-type").alias("type"), header("warc-target-uri").alias("url"), header("warc-date").alias("date"),
-        header("warc-payload-digest").alias("payload_digest"), header("warc-refers-to").alias("refers_to"), "http", "payload")
+        header("warc-payload-digest").alias("payload_digest"), header("warc-refers-to").alias("refers_to"), "http", "payload", *keep)
     return answers.join(links, answers["id"] == links["answer"], "left").select(
         *answers.columns, "request", F.coalesce("about.metadata", F.array().cast("array<string>")).alias("metadata"))
 
@@ -166,10 +167,14 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, read the archives back and tell for each page how it was stored."""
     path = run_dir(spark, "archives")
     write_archives(read_table(spark, folder, "pages"), path)
+    # Read once; of a payload only its length and digest are needed.
+    kind = F.col("headers")["warc-type"]
+    read = read_records(spark, path).select(
+        "headers", "http", F.when(kind == "metadata", F.col("payload")).alias("payload"),
+        F.when(kind == "response", F.octet_length("payload")).alias("bytes"), F.when(kind == "response", base32_sha1(F.col("payload"))).alias("digest"))
     own = F.array_join("metadata", "")
-    stored = captures(read_records(spark, path))
-    return stored.select(
+    return captures(stored(read, "records"), keep=["bytes", "digest"]).select(
         F.regexp_extract(own, r"page: (-?\d+)", 1).cast("long").alias("page_id"),
-        F.regexp_extract("http", r"Content-Length: (\d+)", 1).cast("long").alias("payload_bytes"),
-        F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"), F.col("type").alias("record_type"),
+        F.coalesce("bytes", F.regexp_extract("http", r"Content-Length: (\d+)", 1)).cast("long").alias("payload_bytes"),
+        F.coalesce("digest", F.regexp_replace("payload_digest", "^sha1:", "")).alias("payload_digest"), F.col("type").alias("record_type"),
         F.regexp_extract(own, r"revisits: (-?\d+)", 1).try_cast("long").alias("refers_to"))
