@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,3 +72,11 @@ def failure_reason(value: Column, is_binary: bool = True) -> Column:
         .when(parsed.isNull() | parsed[CORRUPT_FIELD].isNotNull(), not_object)
         .when(~is_single_value(text), F.lit("text after the JSON object"))
     )
+
+
+def text_fields(value: Column, *fields: str) -> Column:
+    """Whether each of ``fields`` of a JSON object is a string; false for anything else than an object."""
+    parsed = F.call_function("try_parse_json", value.cast("string"))
+    held = [F.call_function("schema_of_variant", F.call_function("try_variant_get", parsed, F.lit(f"$.{f}"), F.lit("variant"))) == "STRING"
+            for f in fields]
+    return F.coalesce(reduce(and_, held), F.lit(False))

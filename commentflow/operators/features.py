@@ -103,3 +103,27 @@ def term_counts(line_terms: DataFrame, vocabulary: DataFrame, by: Sequence[str]
 def tfidf(counts: DataFrame) -> DataFrame:
     """``weight = count * idf`` per sparse entry, with no length normalisation."""
     return counts.withColumn("weight", F.col("count") * F.col("idf"))
+
+
+def contrast_terms(df: DataFrame, tokens_col: str, label_col: str, labels: Sequence[str], size: int = 50) -> DataFrame:
+    """The ``size`` terms that most set each label's rows apart from all others.
+
+    A term is characteristic of a label if a larger part of its rows holds it than of the others; the chi-squared
+    statistic of that contrast is its score.  Returns ``label_col``, term, rank (from 1; ties by term in code-point order), rows_with,
+    other_rows_with and score.  With rows of one label only there are no others, and no rows are returned."""
+    per_label = [F.count_if(F.col(label_col) == label).alias(f"__{k}") for k, label in enumerate(labels)]
+    sizes = df.agg(*per_label).first()
+    terms = df.select(label_col, F.array_distinct(tokens_col).alias("__terms"))
+    counts = term_occurrences(terms, "__terms", [label_col]).groupBy("term").agg(*per_label)
+    rows = sum(sizes)
+    pairs = F.array(*[F.struct(F.lit(label).alias(label_col), F.col(f"__{k}").alias("a"), F.lit(n).cast("bigint").alias("l"))
+                      for k, (label, n) in enumerate(zip(labels, sizes, strict=True))])
+    total = sum((F.col(f"__{k}") for k in range(1, len(labels))), F.col("__0"))
+    each = counts.select("term", total.alias("__total"), F.inline(pairs)).withColumn("b", F.col("__total") - F.col("a"))
+    a, b, l, m = (c.cast("double") for c in (F.col("a"), F.col("b"), F.col("l"), F.lit(rows) - F.col("l")))
+    apart = a * m - b * l
+    score = F.lit(float(rows)) * apart * apart / (l * m * (a + b) * (F.lit(float(rows)) - a - b))
+    order = Window.partitionBy(label_col).orderBy(F.desc("score"), "term")
+    return (each.where(apart > 0).select(label_col, "term", F.col("a").alias("rows_with"), F.col("b").alias("other_rows_with"), score.alias("score"))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size)
+            .select(label_col, "term", "rank", "rows_with", "other_rows_with", "score"))

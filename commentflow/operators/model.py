@@ -29,14 +29,14 @@ from commentflow.session import broadcast_lookup, materialize
 from commentflow.sources.models import export_labels, save_model
 
 
-def fit_text_model(df: DataFrame, text_col: str = TEXT_COL, label_col: str = LABEL_COL,
-                   vocab_size: int = VOCAB_SIZE, max_iter: int = MAX_ITER,
-                   reg_param: float = 0.0, prepared: bool = False) -> PipelineModel:
-    """Fit the six-stage text model on every row of ``df`` (no holdout).
+def fit_text_models(df: DataFrame, reg_params: Sequence[float], text_col: str = TEXT_COL, label_col: str = LABEL_COL,
+                    vocab_size: int = VOCAB_SIZE, max_iter: int = MAX_ITER, prepared: bool = False) -> list[PipelineModel]:
+    """Fit a six-stage text model on every row of ``df`` for each strength of the L2 penalty.
 
+    The models share all stages but the classifier, so the texts are tokenized and counted once.
     Labels are indexed most frequent first, ties alphabetical; the classifier
-    is logistic regression (softmax for more than two classes), unregularised
-    by default, at most ``max_iter`` iterations.  The input is checkpointed
+    is logistic regression (softmax for more than two classes) with at most
+    ``max_iter`` iterations.  The input is checkpointed
     first, since the fit reads it several times, unless ``prepared`` says it
     is already a written table with rows.  A set of one class gives a model
     that always answers with it."""
@@ -59,11 +59,19 @@ def fit_text_model(df: DataFrame, text_col: str = TEXT_COL, label_col: str = LAB
         counter = CountVectorizerModel.from_vocabulary(terms, inputCol="filtered", outputCol="rawFeatures")
         counted = counter.transform(tokens)
         idf = IDF(inputCol="rawFeatures", outputCol="features").fit(counted)
-        classifier = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
-                                        regParam=reg_param).fit(idf.transform(counted))
+        weighted = idf.transform(counted)
+        classifiers = [LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param).fit(weighted)
+                       for reg_param in reg_params]
     finally:
         tokens.unpersist()
-    return PipelineModel(stages=[indexer, tokenizer, remover, counter, idf, classifier])
+    return [PipelineModel(stages=[indexer, tokenizer, remover, counter, idf, classifier]) for classifier in classifiers]
+
+
+def fit_text_model(df: DataFrame, text_col: str = TEXT_COL, label_col: str = LABEL_COL,
+                   vocab_size: int = VOCAB_SIZE, max_iter: int = MAX_ITER,
+                   reg_param: float = 0.0, prepared: bool = False) -> PipelineModel:
+    """Fit one text model, unregularised by default; see :func:`fit_text_models`."""
+    return fit_text_models(df, [reg_param], text_col, label_col, vocab_size, max_iter, prepared)[0]
 
 
 def model_labels(model: PipelineModel) -> list[str]:

@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commentflow.config import VALID_LABELS
 from commentflow.functions.text import ENGLISH_STOP_WORDS, keywords, remove_stop_words, tokenize
 from commentflow.operators.cleaning import filter_labels
 from commentflow.operators.features import build_vocabulary as build_vocabulary_op
-from commentflow.operators.features import line_term_counts, term_counts, tfidf, vocabulary_statistics, with_idf
+from commentflow.operators.features import contrast_terms, line_term_counts, term_counts, tfidf, vocabulary_statistics, with_idf
 from commentflow.plans.export import cumulative_lines, usable_lines
 from commentflow.plans.sql_parts import NUMBERED_SQL, USABLE_SQL, VALID_LIST_SQL, quote_sql
 from commentflow.session import materialize
@@ -101,6 +102,11 @@ def idf_per_training_set(spark: SparkSession, folder: str) -> DataFrame:
     return vocab.select("model_name", "term", "term_index", "doc_freq", "idf")
 
 
+def characteristic_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 terms that most set each sentiment apart from the others, over usable lines."""
+    return contrast_terms(usable_terms(spark, folder), "terms", "Sentiment", VALID_LABELS)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _WS = "[ \\t\\n\\x0B\\f\\r]"
@@ -169,3 +175,19 @@ IDF_PER_TRAINING_SET_SQL = (f"WITH {_SET_TERMS}\n"
                             "SELECT model_name, term, term_index, df.doc_freq, "
                             "ln((n.n + 1)::DOUBLE / (df.doc_freq + 1)) AS idf "
                             "FROM vocab JOIN df USING (model_name, term) JOIN n USING (model_name)")
+
+CHARACTERISTIC_TERMS_SQL = f"""
+WITH u AS (SELECT line_no, Sentiment, list_distinct({TERMS_SQL}) AS terms FROM comment_csv WHERE {USABLE_SQL}),
+l AS (SELECT Sentiment, count(*) AS l, (SELECT count(*) FROM u) AS n FROM u GROUP BY Sentiment),
+t AS (SELECT Sentiment, unnest(terms) AS term FROM u),
+a AS (SELECT Sentiment, term, count(*) AS a FROM t GROUP BY ALL),
+c AS (
+  SELECT Sentiment, term, a, (sum(a) OVER (PARTITION BY term))::BIGINT - a AS b, l, n, n - l AS m FROM a JOIN l USING (Sentiment)
+),
+s AS (
+  SELECT *, n::DOUBLE * (a * m - b * l)::DOUBLE * (a * m - b * l) / (l::DOUBLE * m * (a + b) * (n - a - b)) AS score
+  FROM c WHERE a * m > b * l
+)
+SELECT Sentiment, term, (row_number() OVER w)::INTEGER AS rank, a AS rows_with, b AS other_rows_with, score
+FROM s WINDOW w AS (PARTITION BY Sentiment ORDER BY score DESC, term) QUALIFY row_number() OVER w <= 50
+"""

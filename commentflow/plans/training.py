@@ -18,13 +18,17 @@ from commentflow.operators.model import fit_text_model, model_labels, train_seri
 from commentflow.operators.ordinal import add_place
 from commentflow.operators.scoring import predict, predict_many, predict_wide
 from commentflow.operators.training_sets import disjoint_sets, fractional_sets
+from commentflow.operators.tuning import cross_validate
 from commentflow.plans.export import complete_lines, cumulative_lines, usable_lines
 from commentflow.session import run_dir
-from commentflow.sources.models import load_model, read_labels
+from commentflow.sources.models import export_labels, load_model, read_labels, save_model
 from commentflow.sources.tables import read_export
 
 VERSION_NAMES = tuple(f"model{k}" for k in range(1, N_VERSIONS + 1))
 HOLDOUT_EVERY = 5
+# Candidates for the weight of the L2 penalty.
+REG_PARAMS = (0.0, 0.001, 0.01, 0.1, 1.0)
+TUNED_MODEL = "tuned"
 
 
 def models_root(spark: SparkSession) -> str:
@@ -175,6 +179,19 @@ def fit_sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
         "train_accuracy")
 
 
+def tune_sentiment_classifier(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Compare penalties by five-fold cross-validation over usable lines, refit on all of them with
+    the best one, and save that model with its labels as ``tuned`` under ``root`` (a new folder by default)."""
+    lines = usable_lines(spark, folder)
+    report = cross_validate(lines, REG_PARAMS)
+    best = report.where("chosen").first()["reg_param"]
+    model = fit_text_model(balance_classes(lines, seed=SEED, method="random", key="line_no"), reg_param=best)
+    root = root or models_root(spark)
+    save_model(model, root, TUNED_MODEL)
+    export_labels(spark, model_labels(model), root, TUNED_MODEL)
+    return report
+
+
 # ---------------------------------------------------------------- whole-export scoring
 
 def label_comment_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from commentflow.operators.model import train_series, fit_text_model, model_labels
 from commentflow.operators.scoring import predict, predict_by_version
+from commentflow.operators.tuning import cross_validate
 from commentflow.plans import training as TR
 from commentflow.session import run_dir
 from commentflow.sources.models import ModelNotFound, export_labels, load_model, read_labels, save_model
@@ -203,3 +204,23 @@ def test_series_keeps_sets_of_one_class(spark):
     assert {r.prediction for r in scored.select("prediction").collect()} == {0.0}
     versions, _ = train_series(sets, ["model1", "model2"], min_classes=2)
     assert list(versions) == ["model2"]
+
+
+def test_cross_validation_labels_every_line_once(spark):
+    # Words made up for the test tell the labels apart, but for every tenth line.
+    rows = [(i, f"{('good', 'bad')[i % 2]} word{i % 7}", ("Positive", "Negative")[(i + (i % 10 == 0)) % 2]) for i in range(90)]
+    lines = spark.createDataFrame(rows, "line_no long, CommentText string, Sentiment string")
+    report = cross_validate(lines, (0.0, 0.01, 1.0), folds=3).collect()
+    assert [r.reg_param for r in report] == [0.0, 0.01, 1.0] and all(r.rows == 90 and r.accuracy == r.correct / 90 for r in report)
+    (best,) = [r for r in report if r.chosen]
+    assert (best.correct, best.reg_param) == max((r.correct, r.reg_param) for r in report) and best.correct >= 75
+
+
+def test_tuned_model_is_saved(spark, sf01):
+    root = run_dir(spark, "model-tests")
+    report = TR.tune_sentiment_classifier(spark, sf01, root).collect()
+    (best,) = [r for r in report if r.chosen]
+    assert best.accuracy >= 0.65
+    model = load_model(spark, root, "tuned")
+    assert next(s for s in model.stages if isinstance(s, LogisticRegressionModel)).getRegParam() == best.reg_param
+    assert [r.label for r in read_labels(spark, root, ["tuned"]).orderBy("class_index").collect()] == model_labels(model)
