@@ -4,17 +4,16 @@ These state, row by row, what MLlib's ``CountVectorizer`` and ``IDF`` store,
 with one difference: vocabulary ties are broken by term, so the vocabulary
 does not depend on partitioning.  The model fit uses the same vocabulary.
 
-Everything derives from one aggregate, the count of each term in each row
-(``line_term_counts``): summing it by term gives the corpus counts that rank
-the vocabulary, counting its rows by term gives document frequencies, and
-joining it to the (broadcast, at most ``size`` terms per group) vocabulary
-gives the sparse vectors.
+Counting tokens by term ranks the vocabulary.  Each row's sparse vector over that vocabulary is then expanded where
+the row is, and counting its entries by term gives document frequencies, so only counts by term are shuffled.  Small
+training sets with a vocabulary each are counted in one go instead (``line_term_counts``, ``vocabulary_statistics``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,12 +91,26 @@ def with_idf(vocab_stats: DataFrame, n_rows: DataFrame | int, by: Sequence[str]
     return stats.withColumn("idf", F.log((F.col("n") + 1) / (F.col("doc_freq") + 1))).drop("n")
 
 
-def term_counts(line_terms: DataFrame, vocabulary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Sparse term counts over the vocabulary: the per-row counts of
-    vocabulary terms with their ``term_index`` (and any other vocabulary
-    columns, such as ``idf``); other terms are ignored.  The vocabulary,
-    of a fixed size per group, is broadcast."""
-    return line_terms.join(broadcast_lookup(vocabulary), [*by, "term"])
+def term_counts(df: DataFrame, tokens_col: str, vocabulary: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """How often each vocabulary term occurs in each row: ``keep``, ``count`` and the columns of ``vocabulary``.
+
+    Each row's sparse count vector is expanded where it is, so no row is moved.  ``vocabulary`` has term and term_index,
+    from 0 without gaps, and at most some 10,000 rows; it is broadcast."""
+    vocabulary = broadcast_lookup(vocabulary)
+    terms = [r["term"] for r in vocabulary.select("term", "term_index").orderBy("term_index").collect()]
+    # The counter needs a term; without any, the join below leaves nothing.
+    counter = CountVectorizerModel.from_vocabulary(terms or [""], inputCol="__tokens", outputCol="__counts")
+    counted = counter.transform(df.select(*keep, F.coalesce(tokens_col, F.array().cast("array<string>")).alias("__tokens")))
+    vector = F.unwrap_udt("__counts")
+    entries = F.explode_outer(F.arrays_zip(vector["indices"].alias("i"), vector["values"].alias("v"))).alias("__entry")
+    sparse = counted.select(*keep, entries).where("__entry is not null")
+    return sparse.select(*keep, F.col("__entry.i").alias("term_index"), F.col("__entry.v").cast("bigint").alias("count")).join(vocabulary, "term_index")
+
+
+def document_frequencies(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``vocabulary`` with doc_freq, the number of rows that hold each term, from ``term_counts``."""
+    frequencies = counts.groupBy("term_index").agg(F.count(F.lit(1)).alias("doc_freq"))
+    return vocabulary.join(frequencies, "term_index", "left").na.fill(0, ["doc_freq"])
 
 
 def tfidf(counts: DataFrame) -> DataFrame:

@@ -7,11 +7,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentflow.config import N_VERSIONS, SLICE_ROWS
-from commentflow.operators.batching import batch_of
+from commentflow.operators.ranks import values_at_ranks
 
 
 def version_name(k) -> F.Column:
@@ -32,29 +35,30 @@ def cumulative_sets(df: DataFrame, n: int = N_VERSIONS, batch_col: str = "batch_
             .withColumn("model_name", version_name(F.col("__k"))).drop("__k"))
 
 
-def disjoint_sets(df: DataFrame, n: int = N_VERSIONS, place_col: str = "place",
-                  slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """model<k> holds slice k of ``slice_rows`` consecutive rows, k = 1..n."""
-    s = batch_of(place_col, slice_rows)
-    return (df.withColumn("slice", s.cast("bigint")).where(F.col("slice") <= n)
-            .withColumn("model_name", version_name(F.col("slice"))))
+def _cut(df: DataFrame, key: str, ends: dict[str, F.Column], col: str) -> DataFrame:
+    """Rows up to the last of the ranks ``ends``, with the number (from 1) of the stretch they lie in as ``col``.
+
+    Only keys are counted to find where stretches end, and rows are compared with these few keys where they are."""
+    found = [x for x in values_at_ranks(df, key, ends).select(*ends).first() or () if x is not None]
+    if not found:
+        return df.withColumn(col, F.lit(None).cast("int")).where(F.lit(False))
+    before = [F.when(F.col(key) > end, 1).otherwise(0) for end in found]
+    return df.where(F.col(key) <= found[-1]).withColumn(col, reduce(add, before, F.lit(1)))
 
 
-def tile_of(place: str, total: str, n: int) -> F.Column:
-    """ntile semantics from an ordinal and the row count: n consecutive tiles
-    whose sizes differ by at most one, larger tiles first."""
-    p, N = F.col(place), F.col(total)
-    q = F.floor(N / F.lit(n))
-    r = N - q * F.lit(n)
-    big = r * (q + 1)
-    return F.when(p <= big, F.floor((p - 1) / (q + 1)) + 1).otherwise(
-        r + F.floor((p - big - 1) / F.nullif(q, F.lit(0))) + 1).cast("int")
+def disjoint_sets(df: DataFrame, n: int = N_VERSIONS, key: str = "line_no", slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """model<k> holds slice k of ``slice_rows`` consecutive rows in order of the whole number ``key``, k = 1..n; the last may be partial."""
+    rows = F.col("n")
+    ends = {f"end_{k}": F.when(rows > (k - 1) * slice_rows, F.least(rows, F.lit(k * slice_rows))) for k in range(1, n + 1)}
+    sliced = _cut(df, key, ends, "slice")
+    return sliced.withColumn("model_name", version_name(F.col("slice")))
 
 
-def fractional_sets(df: DataFrame, n: int = N_VERSIONS, place_col: str = "place",
-                    total_col: str = "total") -> DataFrame:
-    """model<k> holds tiles 1..k of n near-equal consecutive tiles."""
-    tiled = df.withColumn("tile", tile_of(place_col, total_col, n))
+def fractional_sets(df: DataFrame, n: int = N_VERSIONS, key: str = "line_no") -> DataFrame:
+    """model<k> holds tiles 1..k of n consecutive tiles in order of the whole number ``key``, whose sizes differ by at
+    most one, larger ones first."""
+    size, larger = F.floor(F.col("n") / n), F.col("n") % n
+    tiled = _cut(df, key, {f"end_{k}": k * size + F.least(F.lit(k), larger) for k in range(1, n + 1)}, "tile")
     k = F.explode(F.sequence(F.col("tile"), F.lit(n)))
     return (tiled.select("*", k.alias("__k"))
             .withColumn("model_name", version_name(F.col("__k"))).drop("__k"))

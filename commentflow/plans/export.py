@@ -227,8 +227,8 @@ FROM batched JOIN sets ON batch_id <= k AND k <= full_batches
 
 def disjoint_row_slices(spark: SparkSession, folder: str) -> DataFrame:
     """model<k> holds only the k-th slice of 500,000 complete lines."""
-    placed = add_place(complete_lines(spark, folder), ["line_no"], total_col=None)
-    return disjoint_sets(placed).select("model_name", "line_no", "place")
+    slices = disjoint_sets(complete_lines(spark, folder)).select("model_name", "line_no")
+    return add_place(slices, ["line_no"], total_col=None).select("model_name", "line_no", "place")
 
 
 DISJOINT_ROW_SLICES_SQL = f"""
@@ -240,8 +240,7 @@ FROM numbered WHERE (place - 1) // 500000 + 1 <= 3
 
 def fractional_training_sets(spark: SparkSession, folder: str) -> DataFrame:
     """model<k> holds the first k of three near-equal consecutive tiles."""
-    placed = add_place(complete_lines(spark, folder), ["line_no"])
-    return fractional_sets(placed).select("model_name", "line_no", "tile")
+    return fractional_sets(complete_lines(spark, folder)).select("model_name", "line_no", "tile")
 
 
 FRACTIONAL_SETS_SQL = f"""

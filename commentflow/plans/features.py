@@ -10,7 +10,8 @@ from commentflow.config import VALID_LABELS
 from commentflow.functions.text import ENGLISH_STOP_WORDS, keywords, remove_stop_words, tokenize
 from commentflow.operators.cleaning import filter_labels
 from commentflow.operators.features import build_vocabulary as build_vocabulary_op
-from commentflow.operators.features import contrast_terms, line_term_counts, term_counts, tfidf, vocabulary_statistics, with_idf
+from commentflow.operators.features import (
+    contrast_terms, document_frequencies, line_term_counts, term_counts, tfidf, vocabulary_statistics, with_idf)
 from commentflow.plans.export import cumulative_lines, usable_lines
 from commentflow.plans.sql_parts import NUMBERED_SQL, USABLE_SQL, VALID_LIST_SQL, quote_sql
 from commentflow.session import materialize
@@ -57,38 +58,33 @@ def vocabulary_per_training_set(spark: SparkSession, folder: str) -> DataFrame:
     return vocab.select("model_name", "term", "term_index", "total_count")
 
 
-def _usable_line_terms(spark: SparkSession, folder: str, reused: bool) -> DataFrame:
-    """Per-line term counts of usable lines; written to the shared folder
-    when both the vocabulary and the final join read them, so the text is
-    tokenized and shuffled once."""
-    line_terms = line_term_counts(usable_terms(spark, folder), "terms", ["line_no"])
-    return materialize(line_terms) if reused else line_terms
+def _usable_counts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The vocabulary of usable lines, and each line's counts of its terms."""
+    terms = usable_terms(spark, folder)
+    vocabulary = materialize(build_vocabulary_op(terms, "terms").select("term_index", "term"))
+    return vocabulary, term_counts(terms, "terms", vocabulary, ["line_no"])
 
 
-def _usable_vocabulary(spark: SparkSession, folder: str, reused: bool = True):
-    """Per-line term counts of usable lines and the vocabulary with IDF."""
-    line_terms = _usable_line_terms(spark, folder, reused)
-    n = usable_lines(spark, folder).count()
-    return line_terms, with_idf(vocabulary_statistics(line_terms), n)
+def _weighted_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    vocabulary, counts = _usable_counts(spark, folder)
+    return with_idf(document_frequencies(counts, vocabulary), usable_lines(spark, folder).count())
 
 
 def term_count_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Sparse raw term counts of every usable line over the vocabulary."""
-    line_terms = _usable_line_terms(spark, folder, reused=True)
-    vocab = vocabulary_statistics(line_terms).select("term", "term_index")
-    return term_counts(line_terms, vocab).select("line_no", "term_index", "term", "count")
+    _, counts = _usable_counts(spark, folder)
+    return counts.select("line_no", "term_index", "term", "count")
 
 
 def fit_idf_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Document frequency and IDF of each vocabulary term over usable lines."""
-    _, vocab = _usable_vocabulary(spark, folder, reused=False)
-    return vocab.select("term_index", "term", "doc_freq", "idf")
+    return _weighted_vocabulary(spark, folder).select("term_index", "term", "doc_freq", "idf")
 
 
 def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
     """TF-IDF weight of every usable line's vocabulary terms."""
-    line_terms, vocab = _usable_vocabulary(spark, folder)
-    counts = term_counts(line_terms, vocab.select("term", "term_index", "idf"))
+    weighted = _weighted_vocabulary(spark, folder).select("term_index", "term", "idf")
+    counts = term_counts(usable_terms(spark, folder), "terms", weighted, ["line_no"])
     return tfidf(counts).select("line_no", "term_index", "term", "count", "weight")
 
 

@@ -15,7 +15,6 @@ from commentflow.operators.balance import balance_classes
 from commentflow.operators.batching import count_batches as count_batches_op
 from commentflow.operators.cleaning import filter_labels, select_training_rows
 from commentflow.operators.model import fit_text_model, model_labels, train_series
-from commentflow.operators.ordinal import add_place
 from commentflow.operators.scoring import predict, predict_many, predict_wide
 from commentflow.operators.training_sets import disjoint_sets, fractional_sets
 from commentflow.operators.tuning import cross_validate
@@ -51,8 +50,7 @@ def train_model_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_disjoint_series(spark: SparkSession, folder: str) -> DataFrame:
     """Scheme A by count: one version per disjoint slice of 500,000 lines."""
-    placed = add_place(complete_lines(spark, folder), ["line_no"], total_col=None)
-    sets = filter_labels(disjoint_sets(placed))
+    sets = filter_labels(disjoint_sets(complete_lines(spark, folder)))
     _, summary = train_series(sets, VERSION_NAMES, models_root(spark))
     return summary.select("model_name", "label", F.col("set_rows").alias("slice_rows"),
                           "train_rows", "class_index")
@@ -61,8 +59,7 @@ def train_disjoint_series(spark: SparkSession, folder: str) -> DataFrame:
 def fractional_versions(spark: SparkSession, folder: str, root: str | None = None, lines=None):
     """Scheme B: versions on the first 1, 2 and 3 of three near-equal tiles."""
     lines = complete_lines(spark, folder) if lines is None else lines
-    placed = add_place(lines, ["line_no"])
-    sets = filter_labels(fractional_sets(placed))
+    sets = filter_labels(fractional_sets(lines))
     return train_series(sets, VERSION_NAMES, root)
 
 

@@ -13,7 +13,7 @@ from commentflow.operators.batching import count_batches, first_batches, limit_b
 from commentflow.operators.features import (line_term_counts, term_counts, tfidf, vocabulary_statistics,
                                             with_idf)
 from commentflow.operators.ordinal import add_place
-from commentflow.operators.training_sets import cumulative_sets, fractional_sets
+from commentflow.operators.training_sets import cumulative_sets, disjoint_sets, fractional_sets
 
 
 def test_stop_words_are_sparks_default_list(spark):
@@ -73,7 +73,7 @@ def test_tiny_corpus_vocabulary_and_idf(spark):
     assert got == {
         "bad": (0, 3, 2, 0.847298), "film": (1, 3, 3, 0.559616), "good": (2, 3, 2, 0.847298),
         "song": (3, 3, 3, 0.559616), "plain": (4, 2, 2, 0.847298)}
-    weights = tfidf(term_counts(line_terms, vocab.select("term", "term_index", "idf")))
+    weights = tfidf(term_counts(df, "terms", vocab.select("term", "term_index", "idf"), ["id"]))
     row1 = {r.term: round(r.weight, 6) for r in weights.where("id = 1").collect()}
     assert row1 == {"film": 0.559616, "good": 1.694596}
 
@@ -143,6 +143,21 @@ def test_fractional_sets(spark, n, sizes):
     assert [counts.get(f"model{k}", 0) for k in (1, 2, 3)] == sizes
 
 
+@pytest.mark.parametrize("n,sizes", [(25, [10, 10, 5]), (30, [10, 10, 10]), (41, [10, 10, 10]), (3, [3]), (0, [])])
+def test_disjoint_sets(spark, n, sizes):
+    df = spark.range(n).select((F.col("id") * 1_000_003 - 7).alias("line_no")).repartition(4)
+    rows = disjoint_sets(df, slice_rows=10).orderBy("line_no").collect()
+    assert [r.model_name for r in rows] == [f"model{k}" for k, size in enumerate(sizes, 1) for _ in range(size)]
+    assert [r.line_no for r in rows] == [k * 1_000_003 - 7 for k in range(min(n, 30))]
+
+
+def test_counts_of_rows_without_known_terms(spark):
+    df = spark.createDataFrame([(1, ["x", "x", "y"]), (2, ["y"]), (3, []), (4, None)], "id long, terms array<string>")
+    vocabulary = spark.createDataFrame([(0, "x")], "term_index int, term string")
+    assert [(r.id, r.term, r["count"]) for r in term_counts(df, "terms", vocabulary, ["id"]).collect()] == [(1, "x", 2)]
+    assert term_counts(df, "terms", vocabulary.where("false"), ["id"]).count() == 0
+
+
 def _labelled(spark, counts):
     rows, i = [], 0
     for label, c in counts.items():
