@@ -47,14 +47,15 @@ def read_label_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
         "model_name", F.col("class_index").cast("int"), "label")
 
 
-def _log_with_lists(spark: SparkSession, folder: str) -> DataFrame:
+def log_with_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged predictions with the current labels of their versions."""
     log = read_table(spark, folder, "score_log")
     return log.join(broadcast_lookup(current_label_lists(spark, folder)), "model_name", "left")
 
 
 def decode_logged_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Each logged class index decoded with its own version's current labels."""
-    return _log_with_lists(spark, folder).select(
+    return log_with_lists(spark, folder).select(
         "log_id", "model_name", "prediction",
         decode_index("prediction", "labels").alias("predicted_label"))
 
@@ -62,7 +63,7 @@ def decode_logged_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def logged_probability_maps(spark: SparkSession, folder: str) -> DataFrame:
     """Each logged probability vector keyed by its own version's labels, one
     row per position."""
-    log = _log_with_lists(spark, folder).where(F.col("probability").isNotNull())
+    log = log_with_lists(spark, folder).where(F.col("probability").isNotNull())
     pos = log.select("log_id", "labels", F.posexplode("probability").alias("position", "probability"))
     return pos.select("log_id", F.col("position").cast("int"),
                       class_key(F.col("position"), F.col("labels")).alias("class_key"), "probability")

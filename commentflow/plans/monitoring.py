@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commentflow.config import VALID_LABELS
+from commentflow.functions.labels import decode_index
 from commentflow.functions.messages import parse_message, text_fields
+from commentflow.functions.text import keywords
 from commentflow.functions.time import utc_day
+from commentflow.operators.features import term_counts, term_occurrences
 from commentflow.operators.ranks import values_at_ranks
 from commentflow.operators.scoring import predict
+from commentflow.plans.features import BUILD_VOCABULARY_SQL, TERMS_SQL, build_vocabulary
+from commentflow.plans.logs import DECODE_LOGGED_PREDICTIONS_SQL, log_with_lists
 from commentflow.plans.serving import requests
 from commentflow.plans.topic import distinct_messages
 from commentflow.plans.training import full_export_model
@@ -81,3 +86,93 @@ def daily_video_sentiment(spark: SparkSession, folder: str) -> DataFrame:
         utc_day("timestamp").alias("day"), message.alias("m")).where("not m.corrupt").select("day", "m.*")
     scored = predict(texts, full_export_model(spark, folder), "CommentText", keep=["VideoID", "day", "Sentiment"])
     return video_days(scored.withColumnRenamed("predicted_class_label", "predicted"))
+
+
+# ---------------------------------------------------------------- words the models never learnt
+
+def unknown_words(texts: DataFrame, vocabulary: DataFrame, top: int = 10) -> DataFrame:
+    """Per day: how many of the words of its texts, and which, are not in the vocabulary.
+
+    ``texts`` has day and tokens, a row for each request; ``vocabulary`` has term and term_index.  A request without any
+    known word is blind.  ``top_unknown`` has the unknown words that most of the day's requests hold, most first, ties in
+    code-point order."""
+    vocabulary = materialize(vocabulary.select("term", "term_index"))
+    texts = materialize(texts.select("day", "tokens", F.monotonically_increasing_id().alias("__id")))
+    known = term_counts(texts, "tokens", vocabulary, ["day", "__id"]).groupBy("day", "__id").agg(F.sum("count").alias("known"))
+    known = known.groupBy("day").agg(F.count(F.lit(1)).alias("seeing"), F.sum("known").alias("known"))
+    days = texts.groupBy("day").agg(F.count(F.lit(1)).alias("requests"), F.sum(F.size("tokens")).alias("words")).join(known, "day", "left").na.fill(0)
+    held = term_occurrences(texts.select("day", F.array_distinct("tokens").alias("tokens")), "tokens", ["day"])
+    unknown = held.join(F.broadcast(vocabulary), "term", "left_anti").groupBy("day", "term").agg(F.count(F.lit(1)).alias("n"))
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("n"), "term"))
+    first = unknown.withColumn("rank", rank).where(F.col("rank") <= top).groupBy("day").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "term")))["term"].alias("top_unknown"))
+    missing = F.col("words") - F.col("known")
+    return days.join(first, "day", "left").select(
+        "day", "requests", (F.col("requests") - F.col("seeing")).alias("blind_requests"), F.col("words").cast("bigint"), missing.alias("unknown_words"),
+        (missing / F.nullif(F.col("words"), F.lit(0))).alias("unknown_share"), F.coalesce("top_unknown", F.array().cast("array<string>")).alias("top_unknown"))
+
+
+def watch_unknown_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Day by day, how much of what users send consists of words that the export's vocabulary lacks."""
+    valid = requests(spark, folder).where("accepted").select(utc_day("received_at").alias("day"), "text")
+    return unknown_words(keywords(valid, "text", "tokens"), build_vocabulary(spark, folder))
+
+
+WATCH_UNKNOWN_WORDS_SQL = f"""
+WITH vocab AS ({BUILD_VOCABULARY_SQL}),
+r AS (SELECT DISTINCT ON (request_id) *, TRY_CAST(body AS JSON) AS j FROM score_requests),
+v AS (
+  SELECT request_id, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, j ->> '$.text' AS CommentText
+  FROM r WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND json_type(j, '$.text') = 'VARCHAR'
+),
+t AS (SELECT request_id, day, {TERMS_SQL} AS terms FROM v),
+w AS (SELECT request_id, day, unnest(terms) AS term FROM t),
+k AS (SELECT *, term IN (SELECT term FROM vocab) AS known FROM w),
+p AS (SELECT t.request_id, t.day, count(k.term) AS words, count(*) FILTER (known) AS known FROM t LEFT JOIN k USING (request_id) GROUP BY ALL),
+u AS (SELECT day, term, count(DISTINCT request_id) AS n FROM k WHERE NOT known GROUP BY ALL),
+top AS (
+  SELECT day, list(term ORDER BY n DESC, term) AS terms
+  FROM (SELECT * FROM u QUALIFY row_number() OVER (PARTITION BY day ORDER BY n DESC, term) <= 10) GROUP BY day
+)
+SELECT day, count(*) AS requests, count(*) FILTER (known = 0) AS blind_requests, sum(words)::BIGINT AS words,
+  (sum(words) - sum(known))::BIGINT AS unknown_words, (sum(words) - sum(known)) / nullif(sum(words), 0) AS unknown_share,
+  COALESCE(any_value(top.terms), []::VARCHAR[]) AS top_unknown
+FROM p LEFT JOIN top USING (day) GROUP BY day
+"""
+
+
+# ---------------------------------------------------------------- served versions against each other
+
+def compare_answers(answers: DataFrame) -> DataFrame:
+    """How often any two versions answered the same request with each pair of labels.
+
+    ``answers`` has request_id, model_name and label, at most one row for each request and version.  ``share`` is the part of the
+    requests that both answered, and the first with ``label_a``, that the second answered with ``label_b``."""
+    # A request has at most one answer per version, of which there are few.
+    lists = answers.groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct("model_name", "label"))).alias("a"))
+    pairs = F.flatten(F.transform("a", lambda x, i: F.transform(F.slice("a", i + 2, F.size("a")), lambda y: F.struct(
+        x.model_name.alias("version_a"), y.model_name.alias("version_b"), x.label.alias("label_a"), y.label.alias("label_b")))))
+    names = ["version_a", "version_b", "label_a", "label_b"]
+    counts = lists.select(F.inline(pairs)).groupBy(*names).agg(F.count(F.lit(1)).alias("requests"))
+    return counts.withColumn("share", F.col("requests") / F.sum("requests").over(Window.partitionBy(*names[:3])))
+
+
+def compare_served_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which answers change between any two served versions: a version's answer to a request is its latest one."""
+    log = log_with_lists(spark, folder)
+    latest = F.max_by(decode_index("prediction", "labels"), F.struct("scored_at", "log_id"))
+    return compare_answers(log.groupBy("request_id", "model_name").agg(latest.alias("label")))
+
+
+COMPARE_SERVED_VERSIONS_SQL = f"""
+WITH d AS ({DECODE_LOGGED_PREDICTIONS_SQL}),
+a AS (
+  SELECT request_id, model_name, predicted_label AS label FROM d JOIN score_log USING (log_id, model_name)
+  QUALIFY row_number() OVER (PARTITION BY request_id, model_name ORDER BY scored_at DESC, log_id DESC) = 1
+),
+c AS (
+  SELECT a.model_name AS version_a, b.model_name AS version_b, a.label AS label_a, b.label AS label_b, count(*) AS requests
+  FROM a JOIN a b ON a.request_id = b.request_id AND a.model_name < b.model_name GROUP BY ALL
+)
+SELECT *, requests / sum(requests) OVER (PARTITION BY version_a, version_b, label_a) AS share FROM c
+"""

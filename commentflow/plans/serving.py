@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from commentflow.config import LABEL_MODEL, PROBABILITY_MODEL
 from commentflow.operators.requests import validate_requests
-from commentflow.operators.scoring import extract_keywords, predict
+from commentflow.operators.scoring import extract_keywords, predict, predict_by_version
 from commentflow.plans.training import cumulative_versions, models_root
 from commentflow.session import run_dir
-from commentflow.sources.models import ModelNotFound, load_model
+from commentflow.sources.models import load_model
 from commentflow.sources.tables import read_table
 
 
-
 def requests(spark: SparkSession, folder: str) -> DataFrame:
     """Logged requests, once per request_id, with accepted, text and error."""
     return validate_requests(read_table(spark, folder, "score_requests"))
@@ -46,16 +45,12 @@ def write_checked(spark: SparkSession, checked: DataFrame, job: str) -> DataFram
 
 
 def served_models(spark: SparkSession, folder: str, names) -> dict[str, PipelineModel]:
-    """Train and save the cumulative versions, then load each named one once."""
+    """Train and save the cumulative versions, then load each named one once.
+
+    A version that the export has too few full batches for raises :class:`ModelNotFound`."""
     root = models_root(spark)
     cumulative_versions(spark, folder, root)
-    loaded = {}
-    for name in names:
-        try:
-            loaded[name] = load_model(spark, root, name)
-        except ModelNotFound:
-            continue
-    return loaded
+    return {name: load_model(spark, root, name) for name in names}
 
 
 def _route(spark: SparkSession, folder: str, route: str) -> DataFrame:
@@ -90,16 +85,14 @@ def serve_by_model_version(spark: SparkSession, folder: str) -> DataFrame:
     """Requests naming a version, scored and decoded by that version; invalid
     bodies and unknown versions go to the side output with the reason."""
     reqs = requests(spark, folder).where(F.col("model_name").isNotNull())
-    models = served_models(spark, folder, ["model1", "model2", "model3"])
-    known = F.col("model_name").isin(*models.keys())
+    root = models_root(spark)
+    versions, _ = cumulative_versions(spark, folder, root)
+    models = {name: load_model(spark, root, name) for name in versions}
+    known = F.col("model_name").isin(*models)
     reason = F.when(~F.col("accepted"), F.col("error")).when(
         ~known, F.concat(F.col("model_name"), F.lit(" not found")))
     valid = write_checked(spark, reqs.withColumn("error", reason), "by_version")
-    parts = [predict(valid.where(F.col("model_name") == name), m, "text", keep=["request_id", "model_name"])
-             for name, m in models.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = predict_by_version(valid, models, "text", "model_name", keep=["request_id"])
     return out.select("request_id", "model_name", "input_text", "predicted_class_index", "predicted_class_label")
 
 

@@ -4,7 +4,5 @@ Every stream keeps its progress in a checkpoint folder and writes each
 micro-batch to an epoch-numbered partition by overwrite, so a retried
 micro-batch replaces, never duplicates, its output, and a restarted job
 resumes where it stopped.  Replayed copies of a message (or repeated log
-rows of a request) are dropped against a record of the keys already passed
-on, partitioned by key range, so no copy is passed twice and nothing is
-dropped for arriving late.
+rows of a request) are dropped by Spark's own keyed state, which is part of the checkpoint.
 """

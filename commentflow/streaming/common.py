@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,12 @@ from commentflow.session import exists
 from commentflow.sources.tables import SCHEMAS
 from commentflow.sources.topic import subscribe
 
-# Width of the key ranges the record of seen positions is partitioned by.
-SEEN_RANGE = 1 << 16
-TOPIC_KEY = ["topic", "partition", "offset"]
+TOPIC_KEY = ("topic", "partition", "offset")
+# What a micro-batch reads at most, so that a long backlog is worked off in steps that fit the cluster.
+MAX_FILES, MAX_OFFSETS = 1_000, 10_000_000
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -29,10 +33,8 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream over a folder, or over one file (read through
-    its folder with a name filter)."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    its folder with a name filter), at most ``MAX_FILES`` files a micro-batch by default."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger or MAX_FILES))
     if _is_file(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -43,7 +45,7 @@ def topic_stream(spark: SparkSession, source: str, kafka: dict[str, str] | None
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic from its earliest offsets with the broker's columns."""
     if kafka:
-        return subscribe(spark, source, kafka)
+        return subscribe(spark, source, {"maxOffsetsPerTrigger": str(MAX_OFFSETS)} | kafka)
     return file_stream(spark, source, SCHEMAS["comment_topic"], max_files_per_trigger)
 
 
@@ -52,58 +54,15 @@ def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return file_stream(spark, source, SCHEMAS["score_requests"], max_files_per_trigger)
 
 
-class SeenKeys:
-    """Record of the keys a stream has already passed on, for exactly-once
-    output when the source may deliver a key again (replayed messages,
-    repeated log rows), however far apart the copies arrive.
+def first_arrivals(stream: DataFrame, keys: Sequence[str], lateness: str | None = None, time_col: str = "timestamp") -> DataFrame:
+    """Pass each key on once, however often and far apart the source delivers it (replayed messages, repeated log rows).
 
-    Keys are written per micro-batch under ``lead``/``range``/``epoch``
-    folders, ``range`` being ``key // SEEN_RANGE``; a micro-batch reads back
-    only the ranges it touches and drops the keys found there.  Nothing is
-    dropped for being late, and a retried micro-batch ignores what its own
-    earlier attempt recorded."""
-
-    def __init__(self, spark: SparkSession, path: str, lead: tuple[str, ...], key: str,
-                 width: int = SEEN_RANGE):
-        self.spark, self.path, self.lead, self.key, self.width = spark, path, lead, key, width
-
-    @property
-    def columns(self) -> list[str]:
-        return [*self.lead, self.key]
-
-    def _with_range(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("key_range", F.floor(F.col(self.key) / F.lit(self.width)))
-
-    def first_arrivals(self, batch: DataFrame, epoch_id: int) -> DataFrame:
-        """Rows of ``batch`` whose key was not passed on by an earlier
-        micro-batch, one per key."""
-        batch = self._with_range(batch.distinct())
-        if not exists(self.spark, self.path):
-            return batch.drop("key_range")
-        # Prune the record to the lead values and key ranges this micro-batch
-        # touches (a superset of its keys; the anti-join is exact).
-        touched = batch.select(*self.lead, "key_range").distinct().collect()
-        cond = F.col("key_range").isin(*sorted({r["key_range"] for r in touched}))
-        for c in self.lead:
-            cond = cond & F.col(c).isin(*sorted({r[c] for r in touched}))
-        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in batch.schema.fields
-                           if f.name in self.columns) + ", key_range bigint, epoch bigint"
-        seen = (self.spark.read.schema(schema).parquet(self.path)
-                .where(cond & (F.col("epoch") != epoch_id)).select(*self.columns))
-        return batch.join(seen, self.columns, "left_anti").drop("key_range")
-
-    def record(self, passed: DataFrame, epoch_id: int) -> None:
-        """Record the keys of ``passed`` for later micro-batches."""
-        keys = self._with_range(passed.select(*self.columns))
-        write_epoch(keys, self.path, epoch_id, partition_by=(*self.lead, "key_range"))
-
-
-def topic_seen(spark: SparkSession, out: str) -> SeenKeys:
-    return SeenKeys(spark, f"{out}/_seen", ("topic", "partition"), "offset")
-
-
-def request_seen(spark: SparkSession, out: str) -> SeenKeys:
-    return SeenKeys(spark, f"{out}/_seen", (), "request_id")
+    Spark keeps the keys in its state store and restores them with the checkpoint.  Without ``lateness`` they are kept for good,
+    and nothing is dropped for being late.  With it, keys are forgotten once ``time_col``, the same in all
+    copies of a row, lies that far behind the newest row; rows that arrive later than that are dropped."""
+    if lateness is None:
+        return stream.dropDuplicates(list(keys))
+    return stream.withWatermark(time_col, lateness).dropDuplicates([*keys, time_col])
 
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_by: tuple[str, ...] = ()) -> None:
@@ -122,40 +81,46 @@ def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def once_per_batch(handler: Callable[[DataFrame, int], None],
-                   seen: SeenKeys | None = None) -> Callable[[DataFrame, int], None]:
-    """Wrap a ``foreachBatch`` handler: the micro-batch is reduced to keys
-    not seen before (when ``seen`` is given) and computed once (persisted
-    while the handler runs several actions on it); an empty micro-batch does
-    no work.  The keys are recorded after the handler's writes."""
+def once_per_batch(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Wrap a ``foreachBatch`` handler: the micro-batch is computed once (persisted
+    while the handler runs several actions on it); an empty micro-batch does no further work."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        if seen is not None:
-            batch = seen.first_arrivals(batch, epoch_id)
         batch = batch.persist()
         try:
-            if not batch.isEmpty():
+            # Counting reads every partition, without which Spark wouldn't store its state.
+            if batch.count():
                 handler(batch, epoch_id)
-                if seen is not None:
-                    seen.record(batch, epoch_id)
         finally:
             batch.unpersist()
     return handle
 
 
 def run_until_done(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                   until: Callable[[], bool] | None = None, seen: SeenKeys | None = None) -> StreamingQuery:
-    """Run ``handler`` on every micro-batch of what is available now (only on
-    first arrivals of keys when ``seen`` is given), then stop; ``until``
-    stops the query early once it returns true."""
-    query = (stream.writeStream.foreachBatch(once_per_batch(handler, seen))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    if until is None:
-        query.awaitTermination()
-        return query
-    while query.isActive:
-        if until():
+                   until: Callable[[], bool] | None = None) -> StreamingQuery:
+    """Run ``handler`` on every micro-batch of what is available now, then stop; ``until`` is asked after each
+    micro-batch and stops the query early once it returns true.
+
+    State is kept in RocksDB, on the executors' disks, unless the session names another store."""
+    done = Event()
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        once_per_batch(handler)(batch, epoch_id)
+        if until is not None and until():
+            done.set()
+
+    conf = stream.sparkSession.conf
+    own_store = conf.get(STATE_STORE) != DEFAULT_STATE_STORE
+    if not own_store:
+        conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = (stream.writeStream.foreachBatch(handle)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+    finally:
+        if not own_store:
+            conf.unset(STATE_STORE)
+    while until is not None and query.isActive:
+        if done.wait(0.2):
             query.stop()
-            break
-        query.awaitTermination(0.5)
+    query.awaitTermination()
     return query

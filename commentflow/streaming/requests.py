@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from commentflow.operators.requests import validate_requests
 from commentflow.operators.scoring import extract_keywords, predict
-from commentflow.streaming.common import read_epochs, request_seen, request_stream, run_until_done, write_epoch
+from commentflow.streaming.common import first_arrivals, read_epochs, request_stream, run_until_done, write_epoch
 
 VALIDATED_SCHEMA = ("request_id bigint, received_at timestamp, route string, model_name string, "
                     "accepted boolean, text string, error string")
@@ -33,7 +33,7 @@ def stream_validate_requests(spark: SparkSession, source: str, out: str, checkpo
     """Validate logged requests as they arrive; rejected bodies also go to
     ``out/quarantine`` with the reason."""
     stream = request_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    return run_until_done(stream, _validate(out), checkpoint, seen=request_seen(spark, out))
+    return run_until_done(first_arrivals(stream, ["request_id"]), _validate(out), checkpoint)
 
 
 def read_validated(spark: SparkSession, out: str) -> DataFrame:
@@ -75,8 +75,7 @@ def stream_serve_requests(spark: SparkSession, source: str, out: str, checkpoint
     label model, probabilities from the probability model, keywords with no
     model.  Models are loaded once, before the query starts."""
     stream = request_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    return run_until_done(stream, _serve(out, label_model, label_name, prob_model, prob_name), checkpoint,
-                          seen=request_seen(spark, out))
+    return run_until_done(first_arrivals(stream, ["request_id"]), _serve(out, label_model, label_name, prob_model, prob_name), checkpoint)
 
 
 def read_served(spark: SparkSession, out: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from commentflow.config import MESSAGE_FIELDS
 from commentflow.functions.messages import decode_messages, failure_reason
-from commentflow.streaming.common import read_epochs, run_until_done, topic_seen, topic_stream, write_epoch
+from commentflow.streaming.common import TOPIC_KEY, first_arrivals, read_epochs, run_until_done, topic_stream, write_epoch
 
 DECODED_SCHEMA = ("partition int, offset bigint, timestamp timestamp, "
                   + ", ".join(f"{c} string" for c in MESSAGE_FIELDS))
@@ -29,7 +29,7 @@ def stream_topic_to_table(spark: SparkSession, source: str, out: str, checkpoint
     """Decode the topic continuously into ``out/comments`` and quarantine
     undecodable messages (raw bytes, position, reason) in ``out/quarantine``."""
     stream = topic_stream(spark, source, kafka, max_files_per_trigger=max_files_per_trigger)
-    return run_until_done(stream, _decode_batch(out), checkpoint, seen=topic_seen(spark, out))
+    return run_until_done(first_arrivals(stream, TOPIC_KEY), _decode_batch(out), checkpoint)
 
 
 def read_comment_table(spark: SparkSession, out: str) -> DataFrame:

@@ -2,9 +2,8 @@
 
 Each micro-batch counts its (first-arriving, decodable) messages per
 five-minute window and writes those partial counts under its epoch; the
-final count of a window is the sum over epochs, so a message arriving hours
-late still lands in its own window and no window state is kept open at all:
-the lateness allowance is unbounded rather than six hours.
+final count of a window is the sum over epochs, so a late message lands in its own window and no window is kept
+open.  The only state are the keys of messages that may still be replayed, which expire with the lateness allowance.
 """
 
 from __future__ import annotations
@@ -14,7 +13,11 @@ from pyspark.sql import functions as F
 
 from commentflow.config import VALID_LABELS, WINDOW
 from commentflow.functions.messages import decode_messages
-from commentflow.streaming.common import read_epochs, run_until_done, topic_seen, topic_stream, write_epoch
+from commentflow.streaming.common import TOPIC_KEY, first_arrivals, read_epochs, run_until_done, topic_stream, write_epoch
+
+# How far a message may lie behind the newest one and still count.  Producers send messages up to six hours late, and
+# the partitions of a topic aren't read evenly.
+LATENESS = "2 days"
 
 PARTIALS_SCHEMA = "window_start timestamp, window_end timestamp, messages bigint, epoch bigint"
 LABEL_PARTIALS_SCHEMA = "Sentiment string, messages bigint, epoch bigint"
@@ -32,9 +35,10 @@ def _window_partials(out: str, duration: str):
 
 def stream_time_batches(spark: SparkSession, source: str, out: str, checkpoint: str,
                         duration: str = WINDOW, kafka: dict[str, str] | None = None,
-                        max_files_per_trigger: int | None = None):
+                        max_files_per_trigger: int | None = None, lateness: str = LATENESS):
+    """Count the topic's messages per window; those that arrive later than ``lateness`` are left out."""
     stream = topic_stream(spark, source, kafka, max_files_per_trigger=max_files_per_trigger)
-    return run_until_done(stream, _window_partials(out, duration), checkpoint, seen=topic_seen(spark, out))
+    return run_until_done(first_arrivals(stream, TOPIC_KEY, lateness), _window_partials(out, duration), checkpoint)
 
 
 def read_window_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -59,7 +63,7 @@ def stream_class_counts(spark: SparkSession, source: str, out: str, checkpoint:
                         kafka: dict[str, str] | None = None, max_files_per_trigger: int | None = None):
     """Running counts of valid labels over the topic."""
     stream = topic_stream(spark, source, kafka, max_files_per_trigger=max_files_per_trigger)
-    return run_until_done(stream, _label_partials(out), checkpoint, seen=topic_seen(spark, out))
+    return run_until_done(first_arrivals(stream, TOPIC_KEY), _label_partials(out), checkpoint)
 
 
 def read_class_counts(spark: SparkSession, out: str) -> DataFrame:

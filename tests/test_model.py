@@ -224,3 +224,46 @@ def test_tuned_model_is_saved(spark, sf01):
     model = load_model(spark, root, "tuned")
     assert next(s for s in model.stages if isinstance(s, LogisticRegressionModel)).getRegParam() == best.reg_param
     assert [r.label for r in read_labels(spark, root, ["tuned"]).orderBy("class_index").collect()] == model_labels(model)
+
+
+def test_text_classifier_agrees_with_its_training_labels(spark, sf01):
+    from commentflow.plans.export import usable_lines
+
+    rows = TR.fit_text_classifier(spark, sf01).collect()
+    assert sorted((r.line_no, r.Sentiment) for r in rows) == sorted((r.line_no, r.Sentiment) for r in usable_lines(spark, sf01).collect())
+    assert sum(r.predicted_label == r.Sentiment for r in rows) >= 0.7 * len(rows)
+
+
+def test_classifier_description(spark, sf01):
+    from commentflow.plans.export import balance_sentiment_classes
+
+    rows = sorted(TR.fit_sentiment_classifier(spark, sf01).collect(), key=lambda r: r.class_index)
+    kept = {r.Sentiment: r["count"] for r in balance_sentiment_classes(spark, sf01).groupBy("Sentiment").count().collect()}
+    assert {r.label: r.train_rows for r in rows} == kept and [r.class_index for r in rows] == [0, 1, 2]
+    assert [r.train_rows for r in rows] == sorted(kept.values(), reverse=True)
+    assert all(0 < r.iterations <= 20 and r.train_accuracy > 0.7 and r.nonzero_coefficients > 100 for r in rows)
+    assert abs(sum(r.intercept for r in rows)) < 1e-6
+
+
+def test_disjoint_series_reports_its_only_slice(spark, sf01):
+    from commentflow.operators.cleaning import filter_labels
+    from commentflow.plans.export import complete_lines
+
+    rows = TR.train_disjoint_series(spark, sf01).collect()
+    counts = {r.Sentiment: r["count"] for r in filter_labels(complete_lines(spark, sf01)).groupBy("Sentiment").count().collect()}
+    assert {(r.model_name, r.label): r.slice_rows for r in rows} == {("model1", label): n for label, n in counts.items()}
+
+
+def test_time_slices_train_a_version_per_window(spark, tmp_path):
+    from commentflow.functions.messages import encode_message
+    from commentflow.plans.topic import train_time_slice_series
+
+    # A small topic made up for the test: windows 1 and 3 hold two labels, window 2 one, window 4 comes too late for a version.
+    rows = [(w, i, f"word{i % 5} {label}", label) for w, labels in enumerate(["PN", "P", "PPN", "PN"]) for i, label in enumerate(labels * 6)]
+    df = spark.createDataFrame(rows, "w long, i long, CommentText string, label string")
+    fields = df.select("*", F.when(F.col("label") == "P", "Positive").otherwise("Negative").alias("Sentiment"),
+                       *[F.lit("1").alias(c) for c in ("CommentID", "VideoID", "Likes", "Replies")])
+    fields.select(F.lit(None).cast("binary").alias("key"), encode_message().alias("value"), F.lit("t").alias("topic"), F.col("w").cast("int").alias("partition"),
+                  F.col("i").alias("offset"), F.timestamp_seconds(F.col("w") * 900 + F.col("i")).alias("timestamp")).write.parquet(str(tmp_path / "comment_topic.parquet"))
+    got = {(r.model_name, r.label): (r.window_start.timestamp(), r.window_rows) for r in train_time_slice_series(spark, str(tmp_path)).collect()}
+    assert got == {("model1", "Positive"): (0, 6), ("model1", "Negative"): (0, 6), ("model3", "Positive"): (1800, 12), ("model3", "Negative"): (1800, 6)}

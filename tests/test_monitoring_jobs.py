@@ -22,6 +22,13 @@ def test_reconciliation_matches_sql(spark, request, which):
     assert sorted(r.log_id for r in spark.read.parquet(side).collect()) == sorted(r.log_id for r in log if r.request_id not in known)
 
 
+@pytest.mark.parametrize("job,sql", [(M.watch_unknown_words, M.WATCH_UNKNOWN_WORDS_SQL), (M.compare_served_versions, M.COMPARE_SERVED_VERSIONS_SQL)])
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_job_matches_sql(spark, request, job, sql, which):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(job(spark, folder), sql, folder)
+
+
 def test_values_at_ranks(spark):
     rng = random.Random(1)
     groups = {"a": [rng.randrange(-10**12, 10**12) for _ in range(500)], "b": [7] * 300 + [8], "c": [5], "d": []}

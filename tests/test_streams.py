@@ -154,3 +154,77 @@ def test_a_version_for_every_full_batch(spark, tmp_path):
         seen.append({r.model_name: (r.batches, r.set_rows) for r in RT.read_versions(spark, out).collect()})
     assert seen[0] == {"model1": (1, 20), "model2": (2, 40)}
     assert seen[1] == {f"model{k}": (k, 20 * k) for k in (1, 2, 3, 4)}
+
+
+def _send(spark, folder, messages):
+    """Add a file of messages made up for the test, given as offsets and hours."""
+    value = F.encode(F.format_string('{"CommentText":"%d"}', "offset"), "UTF-8")
+    rows = spark.createDataFrame(messages, "offset bigint, hour double")
+    (rows.select(F.lit(None).cast("binary").alias("key"), value.alias("value"), F.lit("t").alias("topic"), F.lit(0).alias("partition"), "offset",
+                 F.timestamp_seconds(F.col("hour") * 3600).alias("timestamp")).coalesce(1).write.mode("append").parquet(folder))
+
+
+def test_late_messages_count_and_old_state_expires(spark, tmp_path):
+    src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
+    kept = []
+    # In the second file, a message six hours late and a replay; in the last, replays of forgotten and known messages, and one too late.
+    for messages in [[(k, 100.0 + k / 100) for k in range(50)], [(50, 94.5), (3, 100.03), (51, 101.0)], [(52, 500.0)], [(53, 501.0)],
+                     [(3, 100.03), (53, 501.0), (54, 100.0), (55, 496.0)]]:
+        _send(spark, src, messages)
+        query = WN.stream_time_batches(spark, src, out, ck, lateness="7 hours")
+        kept.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+    counts = {r.window_start.timestamp() / 3600: r.messages for r in WN.read_window_counts(spark, out).collect()}
+    assert sum(counts.values()) == 50 + 2 + 1 + 1 + 1 and counts[94.5] == 1 and counts[496.0] == 1
+    assert kept[0] == 50 and kept[-1] <= 4
+
+
+@pytest.mark.parametrize("limit,steps", [(1, [1, 1, 1]), (None, [2, 1])])
+def test_backlogs_are_read_in_steps(spark, tmp_path, monkeypatch, limit, steps):
+    from commentflow.streaming import common
+
+    monkeypatch.setattr(common, "MAX_FILES", 2)
+    src, ck = str(tmp_path / "src"), str(tmp_path / "ck")
+    for k in range(3):
+        _send(spark, src, [(k, 1.0)])
+    rows = []
+    common.run_until_done(common.topic_stream(spark, src, max_files_per_trigger=limit), lambda batch, _: rows.append(batch.count()), ck)
+    assert rows == steps
+
+
+def test_cap_stops_after_the_micro_batch_that_fills_it(spark, tmp_path):
+    src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
+    for k in range(6):
+        _send(spark, src, [(40 * k + i, 1.0) for i in range(40)])
+    query = CB.stream_count_batches(spark, src, out, ck, size=20, max_batches=3, max_files_per_trigger=1)
+    assert query.lastProgress["batchId"] <= 3
+    assert CB.read_full_batches(spark, out, size=20, max_batches=3).count() == 60
+    assert not os.path.exists(os.path.join(out, "_seen"))
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_comment_table_ignores_arrival_order(spark, sf01, topic_files, tmp_path, order):
+    from commentflow.plans.streams import SYNC_COMMENT_TABLE_SQL
+    from commentflow.sources.tables import read_export
+    from commentflow.streaming import comment_table as CT
+    from tests.conftest import assert_same_rows
+
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    files = topic_files[::order]
+    CT.load_export(read_export(spark, sf01), out)
+    _copy(files[:2], src)
+    CT.sync_comment_table(spark, src, out, ck, max_files_per_trigger=1)
+    CT.merge_changes(spark, out)
+    _copy(files[2:], src)
+    CT.sync_comment_table(spark, src, out, ck, max_files_per_trigger=3)
+    assert_same_rows(CT.read_comments(spark, out), SYNC_COMMENT_TABLE_SQL, sf01)
+    CT.merge_changes(spark, out)
+    assert_same_rows(CT.read_comments(spark, out), SYNC_COMMENT_TABLE_SQL, sf01)
+
+
+def test_keywords_of_messages_equal_those_of_the_table(spark, sf01):
+    from commentflow.operators.scoring import extract_keywords
+    from commentflow.plans import streams
+
+    texts = TP.decodable_messages(spark, sf01).where(F.col("CommentText").isNotNull())
+    cols = ["partition", "offset", "input_text", "filtered_tokens"]
+    assert _rows(streams.topic_keywords(spark, sf01), cols) == _rows(extract_keywords(texts, "CommentText", keep=["partition", "offset"]), cols)
