@@ -13,6 +13,7 @@ import os
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +32,48 @@ OTHER_EVERY = 128
 # How the byte-level vocabulary splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
-_HELD = 400_000  # different words that are remembered
+# So much text is packed together; the ends of such stretches are where sequences may be short.
+SLICE_BYTES = 1 << 20
+_HELD = 1_500_000  # different words that are remembered
 
-# No byte that begins a white-space character: after a space, the next piece of text begins before that space.
-_BEGINS_WORD = np.ones(256, bool)
-_BEGINS_WORD[[*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = False
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?\n"))
 
 
+def _kinds() -> np.ndarray:
+    """For each byte, as bits: ASCII letter, ASCII sign, and whether it can't begin a white-space character."""
+    kinds = np.full(256, _BLACK, np.uint8)
+    kinds[[*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = 0
+    kinds[0x21:0x7F] |= _SIGN
+    kinds[0x30:0x3A] ^= _SIGN | _DIGIT
+    kinds[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] ^= _SIGN | _LETTER
+    return kinds
+
+
+_BLACK, _SIGN, _LETTER, _DIGIT = 1, 2, 4, 8
+_KINDS = _kinds()
+
+
+def word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where the bytes of several texts can be cut so that the parts' ids are those of the whole.
+
+    That is before single spaces, between a letter and a sign, and around single line breaks, but never inside ``SPECIAL``."""
+    begins = np.zeros(len(data) + 1, bool)
+    if len(data) > 2:
+        kinds, line = np.take(_KINDS, data), data == 0x0A
+        letter, sign, printed = (kinds & _LETTER) != 0, (kinds & _SIGN) != 0, kinds > _BLACK
+        begins[:-2] |= (data[:-1] == 0x20) & ((kinds[1:] & _BLACK) != 0)
+        begins[1:-1] |= (letter[:-1] & sign[1:]) | (printed[:-1] & line[1:])
+        begins[2:-1] |= printed[:-2] & line[1:-1] & letter[2:]
+        raw, special = data.tobytes(), SPECIAL.encode()
+        at = raw.find(special)
+        while at >= 0:
+            begins[at + 1:at + len(special)] = False
+            at = raw.find(special, at + 1)
+    begins[bounds] = True
+    begins[len(data)] = False
+    return np.flatnonzero(begins)
+
+
 class Encoder:
     """Byte-level BPE of many texts at once, encoding each different word only once."""
 
@@ -51,43 +86,43 @@ class Encoder:
         self._clear()
 
     def _clear(self) -> None:
-        self._places: dict[int, int] = {}
-        self._ids, self._used = np.zeros(1 << 16, np.uint32), 1  # begins with END
-        self._starts, self._sizes = [0], [1]
+        """Remember only END, as entry 0."""
+        self._keys, self._entries = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # hashes of known words, sorted, and their entries
+        self._ids, self._starts, self._sizes = np.full(1, END, np.uint32), np.zeros(1, np.int64), np.ones(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by END; where texts begin and end; ends of sentences."""
         data, bounds = text_bytes(texts)
-        begins = np.zeros(len(data) + 1, bool)
-        begins[bounds] = True
-        begins[:-1][:-1] |= (data[:-1] == 0x20) & _BEGINS_WORD[data[1:]]
-        begins[len(data)] = False
-        starts = np.flatnonzero(begins)
+        starts = word_starts(data, bounds)
         ends = np.append(starts[1:], len(data))[:len(starts)]
         hashes, first, which = np.unique(span_hashes(data, starts, ends, cased=True), return_index=True, return_inverse=True)
-        if len(self._places) > _HELD:
-            self._clear()
-        places = np.array([self._place(h, data, starts[k], ends[k]) for h, k in zip(hashes.tolist(), first.tolist(), strict=True)], np.int64)
+        entries = self._known(hashes, data, starts[first], ends[first])
         words = np.searchsorted(starts, bounds)
-        order = np.insert(places[which] if len(places) else places, words[1:], 0)
-        sizes, at = np.array(self._sizes)[order], np.array(self._starts)[order]
+        order = np.insert(entries[which], words[1:], 0)
+        sizes, at = self._sizes[order], self._starts[order]
         cuts = np.concatenate([[0], np.cumsum(sizes)])
         ids = self._ids[np.repeat(at - cuts[:-1], sizes) + np.arange(cuts[-1])]
         stops = _ENDS_SENTENCE[data[ends - 1]] if len(starts) else np.zeros(0, bool)
         return ids, cuts[words + np.arange(len(words))], cuts[1:][np.insert(stops, words[1:], False)]
 
-    def _place(self, key: int, data: np.ndarray, start: int, end: int) -> int:
-        place = self._places.get(key)
-        if place is None:
-            found = self._encoding.encode(data[start:end].tobytes().decode(), allowed_special="all")
-            place = self._places[key] = len(self._sizes)
-            while self._used + len(found) > len(self._ids):
-                self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-            self._ids[self._used:self._used + len(found)] = found
-            self._starts.append(self._used)
-            self._sizes.append(len(found))
-            self._used += len(found)
-        return place
+    def _known(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The entries of words, given in order of their hashes; new ones are encoded."""
+        if len(self._keys) > _HELD:
+            self._clear()
+        at = np.searchsorted(self._keys, hashes)
+        new = np.flatnonzero(np.append(self._keys, 0)[at] != hashes) if len(self._keys) else np.arange(len(hashes))
+        if len(new):
+            raw = data.tobytes()
+            found = [self._encoding.encode(raw[start:end].decode(), allowed_special="all")
+                     for start, end in zip(starts[new].tolist(), ends[new].tolist(), strict=True)]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            entries = len(self._sizes) + np.arange(len(found))
+            self._starts = np.append(self._starts, len(self._ids) + np.cumsum(sizes) - sizes)
+            self._sizes = np.append(self._sizes, sizes)
+            self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum()))
+            self._keys, self._entries = np.insert(self._keys, at[new], hashes[new]), np.insert(self._entries, at[new], entries)
+            at = np.searchsorted(self._keys, hashes)
+        return self._entries[at]
 
 
 @lru_cache(maxsize=1)
@@ -158,7 +193,7 @@ def pack(docs: DataFrame, text: str = "text", length: int = LENGTH, ranks_file:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for part in slices(batch, "text_"):
+            for part in slices(batch, "text_", SLICE_BYTES):
                 ids, docs_at, sentences = encoder(file).encode(part["text_"])
                 windows = sequence_bounds(len(ids), docs_at, sentences, length)
                 cuts = np.union1d(docs_at, windows)

@@ -39,6 +39,23 @@ def test_pieces_hold_each_token_once_and_fill_sequences(docs):
         assert offset <= 256
 
 
+def test_ids_do_not_depend_on_how_words_are_cut(sf01):
+    """Random strings of the characters that matter for cutting, and real texts, many at a time."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    whole, encoder = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json"), packing.encoder(f"{folder}/byte_bpe_50k.tiktoken")
+    rng = np.random.default_rng(4)
+    marks = ["a", "It", "'s", "'", ".", "\n", "\n", " ", " ", "\t", "7", "é", "—", "<|endoftext|>", "<|", "|>", "\r\n", "\xa0", "漢"]
+    texts = ["".join(rng.choice(marks, rng.integers(0, 12))) for _ in range(20_000)]
+    texts += pq.read_table(os.path.join(sf01, "documents.parquet"))["text"].to_pylist()
+    ids, at, _ = encoder.encode(pa.array(texts))
+    for text, start, end in zip(texts, at[:-1], at[1:]):
+        assert ids[start:end].tolist() == whole.encode(text or "", add_special_tokens=False).ids + [0], text
+
+
 def test_cuts_are_the_cheapest():
     rng = np.random.default_rng(0)
     for _ in range(50):
