@@ -124,7 +124,7 @@ def nearest(rows: DataFrame, is_query: Column, k: int, id: str = "vec_id", vecto
     """The ``k`` rows with the largest inner product for each row for which ``is_query`` holds.
 
     Returns query_id, rank (from 1), vec_id and score, the inner product in double precision; ties go to the
-    smaller id.  A query doesn't find its own id.  Rows without an id and vectors that are null, zero, of
+    smaller id.  A query doesn't find its own id, and rows that are equal in id and vector count once.  Rows without an id and vectors that are null, zero, of
     another length than most or with null or non-finite components take no part.
     """
     kind = rows.schema[vector].dataType.simpleString()
@@ -149,11 +149,11 @@ def nearest(rows: DataFrame, is_query: Column, k: int, id: str = "vec_id", vecto
     cells = stored(plain.mapInArrow(placed, f"cell long, query_cell long, point array<double>, id long, vector {kind}, is_query boolean"), "cells")
 
     def blocks(cell: str, where: str, rows_each: int) -> DataFrame:
-        """Rows of a cell in blocks of about ``rows_each``: cell, block, ids and vectors."""
+        """Rows of a cell in blocks of about ``rows_each``: cell, block, ids and vectors, without repeated rows."""
         own = cells.where(where).select(F.col(cell).alias("cell"), "id", "vector")
         parts = own.groupBy("cell").agg(F.ceil(F.count("*") / rows_each).alias("parts"))
         return (own.join(parts, "cell").groupBy("cell", F.pmod(F.xxhash64("id"), "parts").alias("block"))
-                .agg(F.collect_list(F.struct("id", "vector")).alias("rows")).select("cell", "block", "rows.id", "rows.vector"))
+                .agg(F.collect_set(F.struct("id", "vector")).alias("rows")).select("cell", "block", "rows.id", "rows.vector"))
 
     bounds = [f(F.col("point")[i]).alias(f"{n}{i}") for n, f in (("low", F.min), ("high", F.max)) for i in range(dimensions)]
     boxes = cells.groupBy("cell").agg(*bounds).toArrow().sort_by("cell")  # one row for each of a bounded number of cells

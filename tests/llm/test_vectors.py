@@ -63,3 +63,9 @@ def test_fewer_rows_than_asked_for_and_none(table):
 
 def test_chi_square_quantile():
     assert abs(neighbours.stopping_ratio(0.95, 8) - 15.507) < 1e-2
+
+
+def test_repeated_rows_count_once(table):
+    once = neighbours.nearest(table, F.col("vec_id") % 20 == 0, 5)
+    twice = neighbours.nearest(table.union(table), F.col("vec_id") % 20 == 0, 5)
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
