@@ -21,7 +21,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove passages that an earlier document holds, and documents of which nothing else is left."""
-    left = repeated_lines.remove_repeated(docs)
+    # Written first: the filter would otherwise cut every text anew for each of its lines.
+    left = stored(repeated_lines.remove_repeated(docs), "left")
     left = left.where("removed_lines = 0 or trim(text) != ''")
     return left.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
