@@ -1,9 +1,9 @@
 """Removing passages that repeat across documents, wherever they begin.
 
-Texts are cut into lines: at line breaks and, within long paragraphs, after sentences.  A rolling hash over the
-hashes of neighbouring lines says where a chunk of lines ends, so that a passage
-has the same chunks in every text, whatever stands before it.  Chunks that occur before in the corpus
-are removed where they stand together in a passage of some length.
+Texts are cut into lines: at line breaks and after sentences.  A hash rolls over the hashes of every two neighbouring lines,
+blank ones left out, so that a passage has the same chunks of lines in every text, whatever stands before
+it or between its paragraphs.  Chunks that occur before in the corpus are removed where they stand
+together in a passage of some length.
 """
 
 from __future__ import annotations
@@ -18,83 +18,76 @@ MIN_WORDS = 25
 _LINE_ENDS = r"(?<=\n)|(?<=[.!?] )"
 
 
-def _with_chunks(rows: DataFrame) -> DataFrame:
-    """Add lines, plain (lines without outer white space) and ends (each chunk's last line, from 1)."""
-    rows = rows.withColumn("lines", F.split("text", _LINE_ENDS))
-    rows = rows.withColumn("plain", F.transform("lines", lambda line: F.trim(F.translate(line, "\n\r\t", "   "))))
-    rows = rows.withColumn("hashes", F.transform("plain", lambda line: F.xxhash64(line)))
+def _plain(line: Column) -> Column:
+    """A line without outer white space."""
+    return F.trim(F.translate(line, "\n\r\t", "   "))
 
-    def ends_chunk(i: Column) -> Column:
-        before = F.greatest(i - 1, F.lit(1))
-        # The hash rolls over this line and the one before it in the same paragraph.
-        rolled = F.element_at("hashes", i).bitwiseXOR(
-            F.when(F.element_at("lines", before).endswith("\n"), F.lit(0)).otherwise(F.shiftright(F.element_at("hashes", before), 7)))
-        return (i == F.size("hashes")) | F.element_at("lines", i).endswith("\n") | (rolled.bitwiseAND(F.lit(1)) == 0)
 
-    ends = F.filter(F.sequence(F.lit(1), F.size("hashes")), ends_chunk)
-    return rows.withColumn("ends", ends)
+def _chunks(rows: DataFrame, min_words: int) -> DataFrame:
+    """A row for each two neighbouring lines, and for each line of ``min_words`` or more.
 
+    Returns id, key, number (of the first line, from 1, blank lines not counted), span (lines), hash, and words and next_words of the lines."""
+    lines = F.transform(F.split("text", _LINE_ENDS), _plain)
+    lines = F.transform(F.filter(lines, lambda x: x != ""), lambda x: F.struct(
+        F.xxhash64(x).alias("hash"), (F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1).alias("words")))
 
-def _first_line(number: Column) -> Column:
-    return F.when(number > 1, F.element_at("ends", F.greatest(number - 1, F.lit(1))) + 1).otherwise(F.lit(1))
+    def chunk(x: Column, k: Column, span: int, hash: Column, next_words: Column) -> Column:
+        return F.struct((k + 1).alias("number"), F.lit(span).alias("span"), hash.alias("hash"), x.words.alias("words"), next_words.alias("next_words"))
 
-
-def _chunk_text(first: Column, last: Column) -> Column:
-    return F.array_join(F.slice("plain", first, last - first + 1), "\n")
-
-
-def _chunks(rows: DataFrame) -> DataFrame:
-    """A row for each chunk that isn't blank: id, key, number, first and last line, hash and words."""
-    chunk = F.transform(F.sequence(F.lit(1), F.size("ends")), lambda k: F.struct(
-        k.alias("number"), _first_line(k).alias("first"), F.element_at("ends", k).alias("last"),
-        _chunk_text(_first_line(k), F.element_at("ends", k)).alias("chunk")))
-    exploded = _with_chunks(rows).select("id", "key", F.inline(chunk)).where("chunk != ''")
-    return exploded.select("id", "key", "number", "first", "last", F.xxhash64("chunk").alias("hash"),
-                           (F.length("chunk") - F.length(F.replace("chunk", F.lit(" "), F.lit(""))) + 1).alias("words"))
+    after = F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))
+    pairs = F.transform(after, lambda y, k: chunk(F.get("lines", k), k, 2, F.xxhash64(F.get("lines", k).hash, y.hash), y.words))
+    long = F.filter(F.transform("lines", lambda x, k: chunk(x, k, 1, x.hash, F.lit(0))), lambda c: c.words >= min_words)
+    return rows.where("text is not null").select("id", "key", lines.alias("lines")).select("id", "key", F.inline(F.concat(pairs, long)))
 
 
 def remove_repeated(docs: DataFrame, id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """Remove passages of about ``min_words`` words or more that occur before.
+    """Remove passages of ``min_words`` words or more, in whole sentences or lines, that occur before.
 
-    The first copy, by id and then by place, stays; later ones go, also within one text.  Returns every row of ``docs`` with the rest of its text and
-    removed_lines; a text without such a passage stays as it is, also if it is null or
+    The first copy, by id and then by place, stays; later ones go with the blank lines after them, also within one text.  Returns every
+    row of ``docs`` with the rest of its text and removed_lines; a text without such a passage stays as it is, also if it is null or
     empty.  Rows that are equal in id and text count as one and are treated alike.
     """
     kept = [c for c in docs.columns if c not in (text, "removed_lines")]
     rows = docs.select(F.col(f"`{id}`").alias("id"), F.xxhash64(f"`{id}`", f"`{text}`").alias("key"), F.col(f"`{text}`").alias("text"),
                        F.struct(F.lit(0).alias("none_"), *[F.col(f"`{c}`") for c in kept]).alias("row"))
-    chunks = stored(_chunks(rows.select("id", "key", "text")), "chunks")
-    place = F.struct("id", "key", "number")
-    repeated = chunks.groupBy("hash").agg(F.min(place).alias("original"), F.count("*").alias("n")).where("n > 1")
-    marked = chunks.join(repeated.select("hash", "original.key", "original.number").toDF("hash", "key_", "number_"), "hash")
-    marked = marked.withColumn("copy", (F.col("key") != F.col("key_")) | (F.col("number") != F.col("number_")))
+    chunks = stored(_chunks(rows.select("id", "key", "text"), min_words), "chunks")
+    repeated = chunks.groupBy("hash").agg(F.min(F.struct("id", "key", "number")).alias("original"), F.count("*").alias("n")).where("n > 1")
+    # Stored, so that Spark knows its size when it chooses how to join: one row for each chunk that occurs again.
+    repeated = stored(repeated.select("hash", F.col("original.key").alias("key_"), F.col("original.number").alias("number_")), "repeated")
+    marked = chunks.drop("id").join(repeated, "hash").withColumn("copy", (F.col("key") != F.col("key_")) | (F.col("number") != F.col("number_")))
 
     # All of a text's chunks meet once; the windows and the last grouping keep them where they are.
-    marked = marked.groupBy("key").agg(F.collect_set(F.struct("copy", "number", "first", "last", "words")).alias("marks"))
-    marked = marked.select("key", F.inline("marks"))
+    marked = marked.groupBy("key").agg(F.collect_set(F.struct("copy", "number", "span", "words", "next_words")).alias("marks"))
+    place = Window.partitionBy("key", "copy")
+    marked = marked.select("key", F.inline("marks")).withColumn("nth", F.row_number().over(Window.partitionBy("key", "copy", "number").orderBy(F.desc("span"))))
+    marked = marked.where("nth = 1").withColumn("passage", F.col("number") - F.row_number().over(place.orderBy("number")))
     # Copies next to each other in a text make up one passage.
-    passage = F.col("number") - F.row_number().over(Window.partitionBy("key", "copy").orderBy("number"))
-    marked = marked.withColumn("passage", passage)
-    marked = marked.withColumn("total", F.sum("words").over(Window.partitionBy("key", "copy", "passage"))).where(f"not copy or total >= {int(min_words)}")
-    marks = marked.groupBy("key").agg(F.collect_list(F.struct("first", "last", "copy")).alias("marks"))
-    found = stored(rows.drop("id").join(marks, "key", "left"), "marked_texts")
-
-    # Compare the bytes of what has equal hashes; unequal chunks with one hash are left alone, and hardly ever exist.
-    split = _with_chunks(found.where("marks is not null"))
-    texts = split.select(F.explode(F.transform("marks", lambda m: _chunk_text(m["first"], m["last"]))).alias("chunk")).withColumn("hash", F.xxhash64("chunk"))
-    unequal = [r.hash for r in texts.groupBy("hash").agg(F.min("chunk").alias("a"), F.max("chunk").alias("b")).where("a != b").select("hash").collect()]
-
-    removed = F.filter("marks", lambda m: m["copy"])
+    passage = Window.partitionBy("key", "copy", "passage").orderBy("number").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    total = F.sum("words").over(passage) + F.last("next_words").over(passage)
+    marked = marked.withColumn("total", total).where(f"not copy or total >= {int(min_words)}")
+    marks = stored(marked.groupBy("key").agg(F.collect_list(F.struct("number", "span", "copy")).alias("marks")), "marks")
+    found = rows.drop("id").join(marks, "key", "left").withColumn("lines", F.when(F.col("marks").isNotNull(), F.split("text", _LINE_ENDS)))
+    # Where the lines that aren't blank stand, and those of them that are marked.
+    full = F.filter(F.sequence(F.lit(1), F.size("lines")), lambda i: _plain(F.element_at("lines", i)) != "")
+
+    def numbers(marks: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(marks, lambda m: F.sequence(m.number, m.number + m.span - 1))))
+
+    found = found.withColumn("full", full).withColumn("gone", numbers(F.filter("marks", lambda m: m["copy"])))
+
+    # Compare the bytes of lines with equal hashes; unequal ones are left alone, and hardly ever exist.
+    texts = found.where("marks is not null").select(F.explode(F.transform(
+        numbers(F.col("marks")), lambda k: _plain(F.element_at("lines", F.element_at("full", k))))).alias("line")).withColumn("hash", F.xxhash64("line"))
+    unequal = [r.hash for r in texts.groupBy("hash").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("hash").collect()]
     if unequal:
-        found = _with_chunks(found)
-        removed = F.filter(removed, lambda m: ~F.xxhash64(_chunk_text(m["first"], m["last"])).isin(unequal))
-    result = found.withColumn("removed", F.coalesce(removed, F.array().cast(found.schema["marks"].dataType)))
-    gone = F.flatten(F.transform("removed", lambda m: F.sequence(m["first"], m["last"])))
-    result = result.withColumn("gone", gone).withColumn("lines", F.when(F.size("gone") > 0, F.split("text", _LINE_ENDS)))
-    left = F.array_except(F.sequence(F.lit(1), F.size("lines")), "gone")
+        found = found.withColumn("gone", F.filter("gone", lambda k: ~F.xxhash64(_plain(F.element_at("lines", F.element_at("full", k)))).isin(unequal)))
+
+    cut = F.flatten(F.transform("gone", lambda k: F.sequence(F.element_at("full", k), F.coalesce(F.get("full", k) - 1, F.size("lines")))))
+    left = F.array_except(F.sequence(F.lit(1), F.size("lines")), cut)
     rest = F.array_join(F.transform(left, lambda i: F.element_at("lines", i)), "")
-    return result.select(*[F.col("row").getField(c).alias(c) for c in kept],
-                         F.when(F.size("gone") > 0, rest).otherwise(F.col("text")).alias(text), F.size("gone").alias("removed_lines"))
+    return found.select(*[F.col("row").getField(c).alias(c) for c in kept],
+                        F.when(F.size("gone") > 0, rest).otherwise(F.col("text")).alias(text),
+                        F.coalesce(F.when(F.size("gone") > 0, F.size("gone")), F.lit(0)).alias("removed_lines"))
 
 
 def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:

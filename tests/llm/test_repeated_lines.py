@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -35,9 +36,7 @@ def test_later_copies_of_a_passage_go_and_other_text_stays(spark, texts):
         elif i % 3 == 1:
             assert found[i].text == text.replace(shared + "\n", "")
         else:
-            left = set(found[i].text.split()) & set(inline.split())
-            assert len(left) < 0.4 * len(inline.split())
-            assert set(text.split()) - set(inline.split()) <= set(found[i].text.split())
+            assert found[i].text == text.replace(inline + " ", "")
 
 
 def test_nulls_copies_and_long_texts(spark, texts):
@@ -50,3 +49,55 @@ def test_nulls_copies_and_long_texts(spark, texts):
     assert [f for f in found if f[0] in "12367"] == [("1", None), ("2", ""), ("3", " \n"), ("6", "short copy."), ("7", "short copy.")]
     assert [t for i, t in found if i in "45"] == ["", "", ""]
     assert remove_repeated(docs.where("false")).count() == 0
+
+
+def brute_force(texts, least=25):
+    """Each text without the lines of passages of ``least`` words whose neighbouring lines stand together earlier."""
+    seen, out = set(), []
+    for text in texts:
+        lines = re.split(r"(?<=\n)|(?<=[.!?] )", text)
+        full = [i for i, line in enumerate(lines) if line.strip()]
+        plain = [lines[i].strip() for i in full]
+        copies = set()
+        for k, line in enumerate(plain):
+            for chunk in [(line,)] * (len(line.split()) >= least) + [tuple(plain[k:k + 2])] * (k + 1 < len(plain)):
+                copies |= {(k, len(chunk))} if chunk in seen else set()
+                seen.add(chunk)
+        gone, k = set(), 0
+        starts = {k: max(n for j, n in copies if j == k) for k, _ in copies}
+        while k < len(plain):
+            end = k
+            while end in starts:
+                end += 1
+            if end > k:
+                passage = range(k, end + starts[end - 1] - 1)
+                if sum(len(plain[j].split()) for j in passage) >= least:
+                    gone |= set(passage)
+            k = end + 1
+        cut = {i for k in gone for i in range(full[k], full[k + 1] if k + 1 < len(full) else len(lines))}
+        out.append("".join(line for i, line in enumerate(lines) if i not in cut))
+    return out
+
+
+def test_passages_that_begin_anywhere_equal_brute_force(spark):
+    """Passages of 3 to 10 sentences in the middle of paragraphs, as paragraphs of their own with blank lines, and within one text."""
+    rng = random.Random(8)
+    shared, made = [sentences(rng, rng.randrange(3, 11)) for _ in range(12)], []
+    for _ in range(120):
+        text = sentences(rng, rng.randrange(4))
+        for _ in range(rng.randrange(4)):
+            passage = rng.choice(shared)
+            text += passage[rng.randrange(2):] if rng.random() < 0.8 else passage[:2]
+            text += sentences(rng, rng.randrange(3))
+        made.append("".join(line + rng.choice([" ", " ", " ", "\n", "\n\n", "\n \n"]) for line in text))
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").repartition(5)
+    found = {r.doc_id: r.text for r in remove_repeated(docs).collect()}
+    want = brute_force(made)
+    assert [found[k] for k in range(len(made))] == want
+    assert sum(map(len, want)) < 0.8 * sum(map(len, made))
+
+
+def test_one_very_long_line(spark):
+    line = "word " * 200_000 + "end"
+    docs = spark.createDataFrame([(1, line), (2, "Before. " + line)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated(docs).collect()} == {1: line, 2: "Before. "}
