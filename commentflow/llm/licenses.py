@@ -111,7 +111,8 @@ def find_notices(docs: DataFrame, notices: DataFrame, text: str = "text", percen
     rows = docs.select(F.struct(F.lit(0).alias("none_"), *[F.col(f"`{c}`") for c in kept]).alias("row"), _words(F.col(f"`{text}`")).alias("words"))
     rows = rows.withColumn("shingles", _shingles("words")).withColumn("text_", F.monotonically_increasing_id())
     hits = F.filter(F.sequence(F.lit(1), F.size("shingles")), lambda i: F.element_at("shingles", i).isin(telling))
-    hits = rows.select("text_", "row", "shingles", F.explode(hits).alias("hit")).withColumn("shingle", F.element_at("shingles", F.col("hit")))
+    # With a plain explode, Spark would first filter by the size of the array and so compute it twice.
+    hits = rows.select("text_", "row", "shingles", F.explode_outer(hits).alias("hit")).where("hit is not null").withColumn("shingle", F.element_at("shingles", F.col("hit")))
     hits = hits.join(F.broadcast(bands.select("size", "shingle").distinct()), "shingle")
     low = F.greatest(F.col("hit") - 2 * F.col("size"), F.lit(1))
     hits = stored(hits.select("text_", "row", "hit", "size", low.alias("low"), F.slice("shingles", low, 4 * F.col("size") + 1).alias("near")), "hits")

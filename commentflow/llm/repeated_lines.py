@@ -20,7 +20,7 @@ _LINE_ENDS = r"(?<=\n)|(?<=[.!?] )"
 
 def _plain(line: Column) -> Column:
     """A line without outer white space."""
-    return F.trim(F.translate(line, "\n\r\t", "   "))
+    return F.btrim(line, F.lit(" \n\r\t"))
 
 
 def _chunks(rows: DataFrame, min_words: int) -> DataFrame:
@@ -37,7 +37,8 @@ def _chunks(rows: DataFrame, min_words: int) -> DataFrame:
     after = F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))
     pairs = F.transform(after, lambda y, k: chunk(F.get("lines", k), k, 2, F.xxhash64(F.get("lines", k).hash, y.hash), y.words))
     long = F.filter(F.transform("lines", lambda x, k: chunk(x, k, 1, x.hash, F.lit(0))), lambda c: c.words >= min_words)
-    return rows.where("text is not null").select("id", "key", lines.alias("lines")).select("id", "key", F.inline(F.concat(pairs, long)))
+    # With a plain inline, Spark would first filter by the size of the array and so compute it twice.
+    return rows.select("id", "key", lines.alias("lines")).select("id", "key", F.inline_outer(F.concat(pairs, long))).where("hash is not null")
 
 
 def remove_repeated(docs: DataFrame, id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -51,32 +52,33 @@ def remove_repeated(docs: DataFrame, id: str = "doc_id", text: str = "text", min
     rows = docs.select(F.col(f"`{id}`").alias("id"), F.xxhash64(f"`{id}`", f"`{text}`").alias("key"), F.col(f"`{text}`").alias("text"),
                        F.struct(F.lit(0).alias("none_"), *[F.col(f"`{c}`") for c in kept]).alias("row"))
     chunks = stored(_chunks(rows.select("id", "key", "text"), min_words), "chunks")
-    repeated = chunks.groupBy("hash").agg(F.min(F.struct("id", "key", "number")).alias("original"), F.count("*").alias("n")).where("n > 1")
-    # Stored, so that Spark knows its size when it chooses how to join: one row for each chunk that occurs again.
-    repeated = stored(repeated.select("hash", F.col("original.key").alias("key_"), F.col("original.number").alias("number_")), "repeated")
-    marked = chunks.drop("id").join(repeated, "hash").withColumn("copy", (F.col("key") != F.col("key_")) | (F.col("number") != F.col("number_")))
-
-    # All of a text's chunks meet once; the windows and the last grouping keep them where they are.
+    # Most chunks occur once, so hashes alone are counted first.  What is stored has a size by which Spark chooses how to join.
+    again = stored(chunks.groupBy("hash").count().where("count > 1").select("hash"), "repeated")
+    again = stored(chunks.join(again, "hash"), "repeated_chunks")
+    original = again.groupBy("hash").agg(F.min(F.struct("id", "key", "number")).alias("original"))
+    original = original.select("hash", F.col("original.key").alias("key_"), F.col("original.number").alias("number_"))
+    marked = again.drop("id").join(original, "hash").withColumn("copy", (F.col("key") != F.col("key_")) | (F.col("number") != F.col("number_")))
+
+    # All of a text's chunks meet once; the windows and groupings after that keep them where they are.
     marked = marked.groupBy("key").agg(F.collect_set(F.struct("copy", "number", "span", "words", "next_words")).alias("marks"))
-    place = Window.partitionBy("key", "copy")
     marked = marked.select("key", F.inline("marks")).withColumn("nth", F.row_number().over(Window.partitionBy("key", "copy", "number").orderBy(F.desc("span"))))
-    marked = marked.where("nth = 1").withColumn("passage", F.col("number") - F.row_number().over(place.orderBy("number")))
+    marked = marked.where("nth = 1").withColumn("passage", F.col("number") - F.row_number().over(Window.partitionBy("key", "copy").orderBy("number")))
     # Copies next to each other in a text make up one passage.
-    passage = Window.partitionBy("key", "copy", "passage").orderBy("number").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    total = F.sum("words").over(passage) + F.last("next_words").over(passage)
-    marked = marked.withColumn("total", total).where(f"not copy or total >= {int(min_words)}")
-    marks = stored(marked.groupBy("key").agg(F.collect_list(F.struct("number", "span", "copy")).alias("marks")), "marks")
-    found = rows.drop("id").join(marks, "key", "left").withColumn("lines", F.when(F.col("marks").isNotNull(), F.split("text", _LINE_ENDS)))
+    passages = marked.groupBy("key", "copy", "passage").agg(
+        F.min("number").alias("first"), F.max(F.col("number") + F.col("span") - 1).alias("last"),
+        (F.sum("words") + F.max_by("next_words", "number")).alias("total")).where(f"not copy or total >= {int(min_words)}")
+    marks = stored(passages.groupBy("key").agg(F.collect_list(F.struct("first", "last", "copy")).alias("marks")), "marks")
+    found = stored(rows.drop("id").join(marks, "key", "left"), "marked_texts").withColumn("lines", F.when(F.col("marks").isNotNull(), F.split("text", _LINE_ENDS)))
     # Where the lines that aren't blank stand, and those of them that are marked.
     full = F.filter(F.sequence(F.lit(1), F.size("lines")), lambda i: _plain(F.element_at("lines", i)) != "")
 
     def numbers(marks: Column) -> Column:
-        return F.array_distinct(F.flatten(F.transform(marks, lambda m: F.sequence(m.number, m.number + m.span - 1))))
+        return F.array_distinct(F.flatten(F.transform(marks, lambda m: F.sequence(m["first"], m["last"]))))
 
     found = found.withColumn("full", full).withColumn("gone", numbers(F.filter("marks", lambda m: m["copy"])))
 
     # Compare the bytes of lines with equal hashes; unequal ones are left alone, and hardly ever exist.
-    texts = found.where("marks is not null").select(F.explode(F.transform(
+    texts = found.where("marks is not null").select(F.explode_outer(F.transform(
         numbers(F.col("marks")), lambda k: _plain(F.element_at("lines", F.element_at("full", k))))).alias("line")).withColumn("hash", F.xxhash64("line"))
     unequal = [r.hash for r in texts.groupBy("hash").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("hash").collect()]
     if unequal:
