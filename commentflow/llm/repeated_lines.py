@@ -52,12 +52,12 @@ def remove_repeated(docs: DataFrame, id: str = "doc_id", text: str = "text", min
     rows = docs.select(F.col(f"`{id}`").alias("id"), F.xxhash64(f"`{id}`", f"`{text}`").alias("key"), F.col(f"`{text}`").alias("text"),
                        F.struct(F.lit(0).alias("none_"), *[F.col(f"`{c}`") for c in kept]).alias("row"))
     chunks = stored(_chunks(rows.select("id", "key", "text"), min_words), "chunks")
-    # Most chunks occur once, so hashes alone are counted first.  What is stored has a size by which Spark chooses how to join.
+    # Most chunks occur once, so hashes alone are counted first.  What is joined grows with the corpus and is never broadcast.
     again = stored(chunks.groupBy("hash").count().where("count > 1").select("hash"), "repeated")
-    again = stored(chunks.join(again, "hash"), "repeated_chunks")
+    again = stored(chunks.join(again.hint("merge"), "hash"), "repeated_chunks")
     original = again.groupBy("hash").agg(F.min(F.struct("id", "key", "number")).alias("original"))
     original = original.select("hash", F.col("original.key").alias("key_"), F.col("original.number").alias("number_"))
-    marked = again.drop("id").join(original, "hash").withColumn("copy", (F.col("key") != F.col("key_")) | (F.col("number") != F.col("number_")))
+    marked = again.drop("id").join(original.hint("merge"), "hash").withColumn("copy", (F.col("key") != F.col("key_")) | (F.col("number") != F.col("number_")))
 
     # All of a text's chunks meet once; the windows and groupings after that keep them where they are.
     marked = marked.groupBy("key").agg(F.collect_set(F.struct("copy", "number", "span", "words", "next_words")).alias("marks"))
@@ -68,7 +68,7 @@ def remove_repeated(docs: DataFrame, id: str = "doc_id", text: str = "text", min
         F.min("number").alias("first"), F.max(F.col("number") + F.col("span") - 1).alias("last"),
         (F.sum("words") + F.max_by("next_words", "number")).alias("total")).where(f"not copy or total >= {int(min_words)}")
     marks = stored(passages.groupBy("key").agg(F.collect_list(F.struct("first", "last", "copy")).alias("marks")), "marks")
-    found = stored(rows.drop("id").join(marks, "key", "left"), "marked_texts").withColumn("lines", F.when(F.col("marks").isNotNull(), F.split("text", _LINE_ENDS)))
+    found = stored(rows.drop("id").join(marks.hint("merge"), "key", "left"), "marked_texts").withColumn("lines", F.when(F.col("marks").isNotNull(), F.split("text", _LINE_ENDS)))
     # Where the lines that aren't blank stand, and those of them that are marked.
     full = F.filter(F.sequence(F.lit(1), F.size("lines")), lambda i: _plain(F.element_at("lines", i)) != "")
 
