@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from commentflow.llm import packing, pieces
 
@@ -75,19 +76,37 @@ def test_little_padding(spark, sf01):
     assert sizes.max() <= 1024 and padding < 0.01 * sizes.sum()
 
 
-@pytest.mark.parametrize("chunk_chars", [50, pieces.CHUNK_CHARS])
+@pytest.mark.parametrize("chunk_chars", [16, 50, pieces.CHUNK_CHARS])
 def test_chunks_have_the_ids_of_the_whole_text(docs, chunk_chars):
-    whole = pieces._processor(pieces._model(None))
-    encoded = pieces.encode(docs, chunk_chars=chunk_chars)
+    whole = pieces.Pieces(pieces._model(None)).model
+    clashing = docs.withColumn("chunk", F.lit("x")).withColumn("ids", F.lit(1)).withColumn("cut_", F.lit(2))
+    encoded = pieces.encode(clashing, chunk_chars=chunk_chars)
+    assert encoded.columns == ["doc_id", "length", "cut_", "chunk", "ids"]
     ids, texts = defaultdict(list), defaultdict(list)
-    for r in sorted(encoded.collect(), key=lambda r: r.chunk):
-        ids[r.doc_id] += r.ids
     for r in sorted(pieces.decode(encoded).collect(), key=lambda r: r.chunk):
+        ids[r.doc_id] += r.ids
         texts[r.doc_id].append(r.text)
-        assert r.length == "x"
+        assert r.length == "x" and len(r.text) <= chunk_chars + 16
     for doc_id, text in ((i if i else None, t) for i, t in enumerate(ODD)):
         assert ids[doc_id] == whole.encode(text or "")
         assert "".join(texts[doc_id]) == (text or "")
+    with pytest.raises(ValueError):
+        pieces.encode(docs, chunk_chars=3)
+
+
+def test_one_way_leads_through_all_cuts():
+    """Random strings, many without a space, cut anywhere."""
+    own = pieces.Pieces(pieces._model(None))
+    rng = np.random.default_rng(1)
+    marks = np.array(["a", "aa", "the", "ing", "\n", "漢", "字", "é", "\U0001f600", "=", "====", "-", "1", "Th", "er", ".", "\ue000", " ", "  ", " a"])
+    for k in range(600):
+        text = "".join(rng.choice(marks[:None if k % 2 else -3], rng.integers(1, 120)))
+        size = int(rng.integers(own.longest, 60))
+        cut = ["", *((" " + text)[i:i + size] for i in range(0, len(text) + 1, size)), ""]
+        around = [(before[-own.longest:], chunk, after[:own.longest]) for before, chunk, after in zip(cut, cut[1:], cut[2:])]
+        ends = [more for _, more in pieces.way_through([own.transfer(*a) for a in around])]
+        parts = own.ids([(chunk + after[:more])[skip:] for (_, chunk, after), skip, more in zip(around, [0, *ends], ends)])
+        assert sum(parts, []) == own.model.encode(text), (text, size)
 
 
 def test_no_rows(docs):
