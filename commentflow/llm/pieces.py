@@ -12,11 +12,14 @@ A row of pieces is the model's encoding of a text if and only if each two neighb
 from __future__ import annotations
 
 import os
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,7 @@ from commentflow.llm.words import slices
 from commentflow.sources.tables import read_table
 
 CHUNK_CHARS = 1 << 16
+SLICE_IDS = 1 << 16
 # No piece holds this private character, so nothing merges with it.
 MARK = "\ue000"
 SPACE = "▁"
@@ -47,8 +51,17 @@ class Pieces:
         """The ids of texts without a space put before them."""
         return [ids[len(self.mark):] for ids in self.model.encode([MARK + text for text in texts], num_threads=1)]
 
-    def texts(self, ids: list[list[int]]) -> list[str]:
-        return [text[1:] for text in self.model.decode([self.mark + own for own in ids])] if ids else []
+    def texts(self, ids: pa.Array) -> pa.Array:
+        """The texts of lists of ids, without null lists, some at a time to bound memory."""
+        flat, at = ids.flatten().to_numpy(), [0, *pc.cumulative_sum(pc.list_value_length(ids)).to_pylist()]
+        found, first = [], 0
+        while first < len(ids):
+            last = max(bisect_right(at, at[first] + SLICE_IDS) - 1, first + 1)
+            own = flat[at[first]:at[last]].tolist()
+            texts = self.model.decode([self.mark + own[a - at[first]:b - at[first]] for a, b in pairwise(at[first:last + 1])], num_threads=1)
+            found.append(pa.array([text[1:] for text in texts], pa.string()))
+            first = last
+        return pa.concat_arrays(found) if found else pa.array([], pa.string())
 
     def _follows(self, left: str, right: str) -> bool:
         one, other, both = self.ids([left, right, left + right])
@@ -183,7 +196,7 @@ def decode(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["row_"], pa.array(_pieces(file).texts(batch["ids"].to_pylist()), pa.string())], ["row_", "text"])
+            yield pa.RecordBatch.from_arrays([batch["row_"], _pieces(file).texts(batch["ids"])], ["row_", "text"])
 
     rows = encoded.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row_"), F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
     found = rows.mapInArrow(decoded, f"row_ {rows.schema['row_'].dataType.simpleString()}, text string")
