@@ -1,8 +1,8 @@
 """Groups of near-duplicate embeddings, found by sorting along random hashes.
 
-In each pass the vectors of a label are sorted by the concatenated signs of random
+In each pass the vectors of a label, less their mean, are sorted by the concatenated signs of random
 projections, so that close vectors tend to be near each other, and compared within a window
-of neighbours.  Links found in all passes are united into groups; then each
+of neighbours.  The more vectors a label has, the more passes it takes.  Links found in all passes are united into groups; then each
 vector's links within its group are counted in full.
 """
 
@@ -13,6 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +24,32 @@ from commentflow.llm.vectors import matrix, usable
 from commentflow.sources.tables import read_table
 
 SIMILARITY = 0.93
+# Passes that every label takes, and the share of pairs just similar enough that all passes of a large label may miss.
 PASSES = 16
+MISSED = 0.001
 WINDOW = 256
 # Vectors of a large group that are compared at once.
 PART = 2048
 
 
-def _directions(size: int, passes: int) -> np.ndarray:
-    return np.random.default_rng(7).standard_normal((passes, size, 62))
+def _label_passes(rows: DataFrame, similarity: float, passes: int, window: int) -> DataFrame:
+    """Per label: the mean of its vectors at length 1, and how many passes it needs.
+
+    A pair meets in a pass if it agrees in the bits that split the label into windows.  What all vectors have
+    in common is taken off before, which widens the angle of a pair; this counts for up to half of their squared length.
+    """
+    length = F.greatest(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda sum, x: sum + x.cast("double") * x)), F.lit(1e-150))
+    unit = F.transform("vector", lambda x: x / length)
+    labels = rows.groupBy("label").agg(F.count("*").alias("size"), vector_to_array(Summarizer.mean(array_to_vector(unit))).alias("mean"))
+    spread = F.greatest(1 - F.aggregate("mean", F.lit(0.0), lambda sum, x: sum + x * x), F.lit(0.5))
+    agree = 1 - F.acos(F.greatest(1 - (1 - similarity) / spread, F.lit(-1.0))) / math.pi
+    met = F.pow(agree, F.log2(F.col("size") / window))
+    needed = F.when((F.col("size") > window) & (met < 1), F.ceil(math.log(MISSED) / F.log1p(-met))).otherwise(0)
+    return labels.select("label", "mean", F.greatest(needed, F.lit(passes)).cast("int").alias("passes"))
+
+
+def _directions(size: int, number: int) -> np.ndarray:
+    return np.random.default_rng([7, number]).standard_normal((size, 62))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -52,10 +72,13 @@ def _window_links(rows: DataFrame, similarity: float, passes: int, window: int)
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                vectors = matrix(batch["vector"])
-                for k, directions in enumerate(_directions(vectors.shape[1], passes)):
-                    bits = ((vectors @ directions) > 0) @ (1 << np.arange(62)[::-1])
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(batch), k, np.int32)), batch["label"], pa.array(bits), batch["row"], batch["vector"]],
+                vectors = _unit(matrix(batch["vector"])) - matrix(batch["mean"])
+                needed = batch["passes"].to_numpy()
+                for k in range(needed.max()):
+                    own = np.flatnonzero(needed > k)
+                    bits = ((vectors[own] @ _directions(vectors.shape[1], k)) > 0) @ (1 << np.arange(62)[::-1])
+                    part = batch.take(pa.array(own))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), k, np.int32)), part["label"], pa.array(bits), part["row"], part["vector"]],
                                                      ["pass", "label", "hash", "row", "vector"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +96,7 @@ def _window_links(rows: DataFrame, similarity: float, passes: int, window: int)
 
     kind = rows.schema["vector"].dataType.simpleString()
     order = ["pass", "label", "hash"]
-    return (rows.mapInArrow(hashed, f"pass int, label long, hash long, row long, vector {kind}")
+    return (rows.join(_label_passes(rows, similarity, passes, window), "label").mapInArrow(hashed, f"pass int, label long, hash long, row long, vector {kind}")
             .repartitionByRange(*order).sortWithinPartitions(*order, "row").mapInArrow(compared, "a long, b long").distinct())
 
 
@@ -124,6 +147,7 @@ def similar_vectors(rows: DataFrame, id: str = "vec_id", vector: str = "embeddin
     Returns for each row its id, n_links (linked vectors), component_id (smallest id of its group)
     and kept (whether that is its own).  Rows with a null label and vectors that are null, zero,
     of another length than most or with null or non-finite components are linked with nothing.
+    Each label takes at least ``passes`` passes, and more if it is large, so that links are not lost as tables grow.
     Rows that repeat an id are vectors of their own.
     """
     kind = rows.schema[vector].dataType.simpleString()

@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +37,21 @@ def test_links_and_groups_equal_comparing_all_pairs(table, vectors, part):
     assert all(found[i] == (0, i, True) for i in range(900, 907))
 
 
+@pytest.mark.parametrize("size, shared", [(2_000, 0), (30_000, 0), (30_000, 6)])
+def test_large_labels_lose_no_links(spark, size, shared):
+    """Planted pairs just similar enough, also among vectors that have a direction in common."""
+    rng = np.random.default_rng(5)
+    made = rng.standard_normal((size, 64))
+    made[:, 0] += shared
+    made /= np.linalg.norm(made, axis=1, keepdims=True)
+    aside = rng.standard_normal((400, 64))
+    aside -= (aside * made[:400]).sum(1, keepdims=True) * made[:400]
+    made[400:800] = 0.935 * made[:400] + np.sqrt(1 - 0.935**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(size), "embedding": made.tolist(), "label": 1})).repartition(4)
+    found = similar_vectors.similar_vectors(rows, window=32).where("vec_id >= 400 and vec_id < 800 and component_id = vec_id - 400").count()
+    assert found >= 398
+
+
 def test_nearest_equal_brute_force(table, vectors, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK", 64)
     monkeypatch.setattr(neighbours, "LEAF", 16)
