@@ -39,7 +39,8 @@ def _label_passes(rows: DataFrame, similarity: float, passes: int, window: int)
     in common is taken off before, which widens the angle of a pair; this counts for up to half of their squared length.
     """
     length = F.greatest(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda sum, x: sum + x.cast("double") * x)), F.lit(1e-150))
-    unit = F.transform("vector", lambda x: x / length)
+    # The outer transform computes the length once, not for each component.
+    unit = F.get(F.transform(F.array(length), lambda length: F.transform("vector", lambda x: x / length)), 0)
     labels = rows.groupBy("label").agg(F.count("*").alias("size"), vector_to_array(Summarizer.mean(array_to_vector(unit))).alias("mean"))
     spread = F.greatest(1 - F.aggregate("mean", F.lit(0.0), lambda sum, x: sum + x * x), F.lit(0.5))
     agree = 1 - F.acos(F.greatest(1 - (1 - similarity) / spread, F.lit(-1.0))) / math.pi
