@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from commentflow.llm.main_text import extract, in_place, read_page
+from commentflow.llm.main_text import extract, in_place, nest, read_page, unfold
 
 
 def blocks(html):
@@ -74,3 +74,22 @@ def test_template_text_outside_the_article_is_left_out(spark):
 def test_places_in_order():
     assert in_place([]) == in_place([None]) == set()
     assert in_place([5, 0, None, 1, 9, 2, 3]) == {1, 3, 5, 6}
+
+
+def test_marked_elements_of_the_template_are_no_article(spark):
+    """Invented pages that mark their article and a teaser that is the same on each page."""
+    page = "<body><article><h1>Dish {0}</h1><h2>Steps</h2><p>Stir {0} times.</p></article><section><article><h3>Our best cake</h3><p>Try it today.</p></article></section></body>"
+    rows = [(i, f"https://a.example/{i}", page.format(i)) for i in range(8)] + [(20, "https://b.example/", page.format(20))]
+    found = texts(spark, rows)
+    assert all(found[i] == [f"Dish {i}", "Steps", f"Stir {i} times."] for i in range(8))
+    assert found[20] == ["Dish 20", "Steps", "Stir 20 times.", "Our best cake", "Try it today."]  # one page has no template
+
+
+def test_classes_are_nested_by_their_places():
+    classes = {1: (10, 0), 2: (10, 1), 3: (10, 2), 4: (20, 0), 5: (20, 1), 6: (30, 0)}
+    around = nest([1, 99, 2, 4, 6, 5, 98, 3], classes)
+    assert around == [(10, 0, 0), (20, 10, 2), (30, 20, 1)]
+    assert unfold({10: [1, 2, 3], 20: [4, 5], 30: [6]}, around) == [1, 2, 4, 6, 5, 3]
+    assert nest([1, 4, 2, 5, 3], classes) == [(10, 0, 0)]  # 4 and 5 stand in different slots
+    assert nest([2, 1, 3, 6], classes) == [(30, 0, 0)]  # out of order
+    assert nest([], classes) == unfold({}, []) == []
