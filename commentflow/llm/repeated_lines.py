@@ -15,7 +15,10 @@ from commentflow.llm.tables import stored
 from commentflow.sources.tables import read_table
 
 MIN_WORDS = 25
-_LINE_ENDS = r"(?<=\n)|(?<=[.!?] )"
+# The first part is quick to rule out most characters.
+_LINE_ENDS = r"(?<=[\n ])(?<=\n|[.!?] )"
+# The same without the white space before them, which is faster where lines aren't joined again.
+_LINE_BREAKS = r"[\n ](?<=\n|[.!?] )"
 
 
 def _plain(line: Column) -> Column:
@@ -27,18 +30,21 @@ def _chunks(rows: DataFrame, min_words: int) -> DataFrame:
     """A row for each two neighbouring lines, and for each line of ``min_words`` or more.
 
     Returns id, key, number (of the first line, from 1, blank lines not counted), span (lines), hash, and words and next_words of the lines."""
-    lines = F.transform(F.split("text", _LINE_ENDS), _plain)
+    lines = F.transform(F.split("text", _LINE_BREAKS), _plain)
     lines = F.transform(F.filter(lines, lambda x: x != ""), lambda x: F.struct(
-        F.xxhash64(x).alias("hash"), (F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1).alias("words")))
+        F.xxhash64(x).alias("hash"), (F.octet_length(x) - F.octet_length(F.replace(x, F.lit(" "), F.lit(""))) + 1).alias("words")))
+    after = F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))
+    # With a plain explode, Spark would first filter by the size of the array and so compute it twice.
+    lines = rows.select("id", "key", lines.alias("lines")).select("id", "key", F.posexplode_outer(F.arrays_zip("lines", after.alias("after"))).alias("k", "line"))
+    line, after = F.col("line.lines"), F.col("line.after")
 
-    def chunk(x: Column, k: Column, span: int, hash: Column, next_words: Column) -> Column:
-        return F.struct((k + 1).alias("number"), F.lit(span).alias("span"), hash.alias("hash"), x.words.alias("words"), next_words.alias("next_words"))
+    def chunk(span: int, hash: Column, next_words: Column) -> Column:
+        return F.struct((F.col("k") + 1).alias("number"), F.lit(span).alias("span"), hash.alias("hash"), line["words"].alias("words"), next_words.alias("next_words"))
 
-    after = F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))
-    pairs = F.transform(after, lambda y, k: chunk(F.get("lines", k), k, 2, F.xxhash64(F.get("lines", k).hash, y.hash), y.words))
-    long = F.filter(F.transform("lines", lambda x, k: chunk(x, k, 1, x.hash, F.lit(0))), lambda c: c.words >= min_words)
-    # With a plain inline, Spark would first filter by the size of the array and so compute it twice.
-    return rows.select("id", "key", lines.alias("lines")).select("id", "key", F.inline_outer(F.concat(pairs, long))).where("hash is not null")
+    # Chunks are put together line by line, as compiled code, not by functions on each text's whole array.
+    pair = F.when(after.isNotNull(), chunk(2, F.xxhash64(line["hash"], after["hash"]), after["words"]))
+    long = F.when(line["words"] >= min_words, chunk(1, line["hash"], F.lit(0)))
+    return lines.select("id", "key", F.inline(F.array(pair, long))).where("hash is not null")
 
 
 def remove_repeated(docs: DataFrame, id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -68,19 +74,20 @@ def remove_repeated(docs: DataFrame, id: str = "doc_id", text: str = "text", min
         F.min("number").alias("first"), F.max(F.col("number") + F.col("span") - 1).alias("last"),
         (F.sum("words") + F.max_by("next_words", "number")).alias("total")).where(f"not copy or total >= {int(min_words)}")
     marks = stored(passages.groupBy("key").agg(F.collect_list(F.struct("first", "last", "copy")).alias("marks")), "marks")
-    found = stored(rows.drop("id").join(marks.hint("merge"), "key", "left"), "marked_texts").withColumn("lines", F.when(F.col("marks").isNotNull(), F.split("text", _LINE_ENDS)))
+    found = stored(rows.drop("id").join(marks.hint("merge"), "key", "left"), "marked_texts")
     # Where the lines that aren't blank stand, and those of them that are marked.
     full = F.filter(F.sequence(F.lit(1), F.size("lines")), lambda i: _plain(F.element_at("lines", i)) != "")
 
     def numbers(marks: Column) -> Column:
         return F.array_distinct(F.flatten(F.transform(marks, lambda m: F.sequence(m["first"], m["last"]))))
 
-    found = found.withColumn("full", full).withColumn("gone", numbers(F.filter("marks", lambda m: m["copy"])))
-
     # Compare the bytes of lines with equal hashes; unequal ones are left alone, and hardly ever exist.
-    texts = found.where("marks is not null").select(F.explode_outer(F.transform(
+    texts = found.where("marks is not null").withColumn("lines", F.split("text", _LINE_ENDS)).withColumn("full", full).select(F.explode_outer(F.transform(
         numbers(F.col("marks")), lambda k: _plain(F.element_at("lines", F.element_at("full", k))))).alias("line")).withColumn("hash", F.xxhash64("line"))
-    unequal = [r.hash for r in texts.groupBy("hash").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("hash").collect()]
+    unequal = [r.hash for r in texts.where("line is not null").distinct().groupBy("hash").count().where("count > 1").select("hash").collect()]
+    # Only texts that lose lines are cut up again.
+    found = found.withColumn("lines", F.when(F.exists("marks", lambda m: m["copy"]), F.split("text", _LINE_ENDS)))
+    found = found.withColumn("full", full).withColumn("gone", numbers(F.filter("marks", lambda m: m["copy"])))
     if unequal:
         found = found.withColumn("gone", F.filter("gone", lambda k: ~F.xxhash64(_plain(F.element_at("lines", F.element_at("full", k)))).isin(unequal)))
 

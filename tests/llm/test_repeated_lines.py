@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from commentflow.llm.repeated_lines import remove_repeated
+from commentflow.llm.repeated_lines import _LINE_BREAKS, _LINE_ENDS, remove_repeated
 
 
 def sentences(rng, count):
@@ -101,3 +101,15 @@ def test_one_very_long_line(spark):
     line = "word " * 200_000 + "end"
     docs = spark.createDataFrame([(1, line), (2, "Before. " + line)], "doc_id long, text string")
     assert {r.doc_id: r.text for r in remove_repeated(docs).collect()} == {1: line, 2: "Before. "}
+
+
+def test_both_ways_to_cut_texts_find_the_same_lines():
+    """Lines are numbered with one pattern and removed with the other."""
+    def lines(pattern, text):
+        # Python's lookbehinds have one width, Java's may have several.
+        pattern = pattern.replace(r"(?<=\n|[.!?] )", r"(?:(?<=\n)|(?<=[.!?] ))")
+        return [line.strip(" \n\r\t") for line in re.split(pattern, text) if line.strip(" \n\r\t")]
+
+    for text in ("", " \n", "One. Two!  Three?\n\n Four.\t Five\r\nSix. ", "\n. \n a.b . c\n", "No end", "A. \nB.\n C"):
+        assert lines(_LINE_ENDS, text) == lines(_LINE_BREAKS, text)
+    assert lines(_LINE_BREAKS, "One. Two!  Three?\n\n Four.\t Five") == ["One.", "Two!", "Three?", "Four.\t Five"]
