@@ -156,6 +156,27 @@ def test_a_version_for_every_full_batch(spark, tmp_path):
     assert seen[1] == {f"model{k}": (k, 20 * k) for k in (1, 2, 3, 4)}
 
 
+def test_versions_leave_no_copies_of_their_rows(spark, tmp_path):
+    from pathlib import Path
+
+    from commentflow.session import work_dir
+    from commentflow.streaming import retrain as RT
+
+    # Messages made up for the test: 6,400 hexadecimal digits each, which compress to half of that at best.
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(100)), lambda k: F.sha2(F.concat_ws(" ", "id", k), 256)), "")
+    message = F.struct(text.alias("CommentText"), F.when(F.col("id") % 2 == 0, "Negative").otherwise("Positive").alias("Sentiment"))
+    (spark.range(120).select(F.lit(None).cast("binary").alias("key"), F.encode(F.to_json(message), "UTF-8").alias("value"), F.lit("t").alias("topic"),
+                             F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_seconds("id").alias("timestamp"))
+     .coalesce(1).write.parquet(str(tmp_path / "src")))
+    written = Path(work_dir(spark).removeprefix("file:"))
+    size = lambda: sum(f.stat().st_size for f in written.rglob("part-*"))
+    before, out = size(), str(tmp_path / "out")
+    RT.retrain_on_new_batches(spark, str(tmp_path / "src"), out, f"{out}/models", str(tmp_path / "ck"), size=20)
+    assert [tuple(r) for r in RT.read_versions(spark, out).orderBy("batches").select("set_rows", "train_rows").collect()] == [(20 * k, 20 * k) for k in range(1, 7)]
+    # All messages are written once, not again for each version that learns from them.
+    assert 120 * 3_200 <= size() - before < 1.5 * 120 * 6_400
+
+
 def _send(spark, folder, messages):
     """Add a file of messages made up for the test, given as offsets and hours."""
     value = F.encode(F.format_string('{"CommentText":"%d"}', "offset"), "UTF-8")
