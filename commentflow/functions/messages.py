sync_comment_table: parse each message once and don't cache it

Symptom: Keeping the comment table current spent more than half of its CPU time on reading JSON.
Evidence: With the filter on undecodable messages, the plan of decode_messages held 22 from_json calls; the micro-batch was also cached and counted for a single write. That stage took 35 of about 66 CPU seconds on 0.09 GB.
Fix: decode_messages keeps the parsed value as a column that all fields share. The comment table decodes on the stream, before the filter, and its micro-batches are written as they come.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1337 -> 859 s, shuffle 5.95 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 2.83 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5760 -> 2968 s, shuffle 35.87 -> 25.56 GB, spill 0.00 -> 0.00 GB, read 27.17 -> 17.35 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1271 -> 700 s, shuffle 5.93 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 2.82 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -28,14 +28,19 @@ def _utf8_ok(value: Column, is_binary: bool) -> Column:
     return F.coalesce(F.call_function("is_valid_utf8", value), F.lit(False))
 
 
-def parse_message(value: Column, is_binary: bool = True) -> Column:
+def _parsed(value: Column) -> Column:
+    return F.from_json(value.cast("string"), _PARSE_SCHEMA, _PARSE_OPTIONS)
+
+
+def parse_message(value: Column, is_binary: bool = True, parsed: Column | None = None, corrupt: Column | None = None) -> Column:
     """Parse a message value (bytes or text).
 
     Returns a struct of the six fields plus ``corrupt``, which is true when the
     value is null, empty, not valid UTF-8, not JSON, truncated, followed by
-    other text, or JSON that is not an object.  A corrupt message has null fields."""
-    parsed = F.from_json(value.cast("string"), _PARSE_SCHEMA, _PARSE_OPTIONS)
-    corrupt = failure_reason(value, is_binary).isNotNull()
+    other text, or JSON that is not an object.  A corrupt message has null fields.
+    ``parsed`` and ``corrupt`` name columns that already hold the parsed value and that flag."""
+    parsed = _parsed(value) if parsed is None else parsed
+    corrupt = failure_reason(value, is_binary).isNotNull() if corrupt is None else corrupt
     fields = [F.when(~corrupt, parsed[f]).alias(f) for f in MESSAGE_FIELDS]
     return F.struct(*fields, corrupt.alias("corrupt"))
 
@@ -45,8 +50,12 @@ def decode_messages(df: DataFrame, value_col: str = "value", keep: tuple[str, ..
 
     Columns in ``keep`` are carried in front; the value itself is dropped."""
     is_binary = dict(df.dtypes).get(value_col) == "binary"
-    m = parse_message(F.col(value_col), is_binary)
-    return df.select(*keep, *[m[f].alias(f) for f in MESSAGE_FIELDS], m["corrupt"].alias("corrupt"))
+    value, parsed, corrupt = F.col("_value"), F.col("_parsed"), F.col("_corrupt")
+    # The parsed value and the flag are columns of their own, so that the fields share them instead of parsing again.
+    rows = df.select(*keep, F.col(value_col).alias("_value"), _parsed(F.col(value_col)).alias("_parsed"))
+    rows = rows.select("*", failure_reason(value, is_binary, parsed).isNotNull().alias("_corrupt"))
+    m = parse_message(value, is_binary, parsed, corrupt)
+    return rows.select(*keep, *[m[f].alias(f) for f in MESSAGE_FIELDS], m["corrupt"].alias("corrupt"))
 
 
 def encode_message(cols: tuple[str, ...] = MESSAGE_FIELDS) -> Column:
@@ -54,10 +63,10 @@ def encode_message(cols: tuple[str, ...] = MESSAGE_FIELDS) -> Column:
     return F.encode(F.to_json(F.struct(*[F.col(c) for c in cols])), "UTF-8")
 
 
-def failure_reason(value: Column, is_binary: bool = True) -> Column:
+def failure_reason(value: Column, is_binary: bool = True, parsed: Column | None = None) -> Column:
     """A short text naming why a message value cannot be decoded, else null."""
     text = value.cast("string")
-    parsed = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    parsed = _parsed(value) if parsed is None else parsed
     first = F.substring(F.ltrim(text), 1, 1)
     not_object = (
         F.when(first == "[", F.lit("JSON array, not an object"))

@@ -39,7 +39,7 @@ def load_export(lines: DataFrame, out: str) -> None:
 
 def _merge_batch(out: str):
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        messages = decode_messages(batch, "value", keep=("partition", "offset", "timestamp")).where(~F.col("corrupt"))
+        messages = batch.where(~F.col("corrupt"))
         write_epoch(reduced(_versions(messages, F.col("timestamp"), F.col("partition"), F.col("offset"))), f"{out}/changes", epoch_id)
     return handle
 
@@ -48,7 +48,8 @@ def sync_comment_table(spark: SparkSession, source: str, out: str, checkpoint: s
                        max_files_per_trigger: int | None = None):
     """Bring the table at ``out`` up to date with what the topic holds now, going on where the checkpoint stands."""
     stream = topic_stream(spark, source, kafka, max_files_per_trigger=max_files_per_trigger)
-    return run_until_done(first_arrivals(stream, TOPIC_KEY), _merge_batch(out), checkpoint)
+    messages = decode_messages(first_arrivals(stream, TOPIC_KEY), "value", keep=("partition", "offset", "timestamp"))
+    return run_until_done(messages, _merge_batch(out), checkpoint, read_once=True)
 
 
 def _changes(spark: SparkSession, out: str) -> tuple[DataFrame, int]:

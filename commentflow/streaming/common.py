@@ -81,9 +81,14 @@ def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def once_per_batch(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+def once_per_batch(handler: Callable[[DataFrame, int], None], read_once: bool = False) -> Callable[[DataFrame, int], None]:
     """Wrap a ``foreachBatch`` handler: the micro-batch is computed once (persisted
-    while the handler runs several actions on it); an empty micro-batch does no further work."""
+    while the handler runs several actions on it); an empty micro-batch does no further work.
+
+    A handler that reads all of its micro-batch in a single action says so with ``read_once`` and gets it as it comes, without a copy."""
+    if read_once:
+        return handler
+
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -96,15 +101,15 @@ def once_per_batch(handler: Callable[[DataFrame, int], None]) -> Callable[[DataF
 
 
 def run_until_done(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                   until: Callable[[], bool] | None = None) -> StreamingQuery:
+                   until: Callable[[], bool] | None = None, read_once: bool = False) -> StreamingQuery:
     """Run ``handler`` on every micro-batch of what is available now, then stop; ``until`` is asked after each
-    micro-batch and stops the query early once it returns true.
+    micro-batch and stops the query early once it returns true.  For ``read_once`` see :func:`once_per_batch`.
 
     State is kept in RocksDB, on the executors' disks, unless the session names another store."""
     done = Event()
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        once_per_batch(handler)(batch, epoch_id)
+        once_per_batch(handler, read_once)(batch, epoch_id)
         if until is not None and until():
             done.set()
 

@@ -27,6 +27,20 @@ def test_messages(bodies):
         assert (r["reason"] is None) == r["good"], r["value"]
 
 
+def test_fields_share_one_parse(bodies):
+    decoded = decode_messages(bodies.select(F.encode("body", "UTF-8").alias("value")))
+    assert decoded._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
+def test_values_without_an_object_have_no_fields(spark):
+    # Made up for the test: no bytes, not UTF-8, JSON of another kind, cut off, and objects with null, missing, repeated and unquoted values.
+    values = [None, b"", b" ", b"null", b"[]", b'["a"]', b"1", b'"a"', b'{"CommentID":"a"', b'{"CommentID":"\xff"}',
+              b"{}", b'{"CommentID":null}', b'{"CommentID":3,"Likes":{"a":1}}', b'{"CommentID":"a","CommentID":"a"}']
+    rows = spark.createDataFrame([(k, v) for k, v in enumerate(values)], "k int, value binary")
+    got = [tuple(r) for r in decode_messages(rows, keep=("k",)).orderBy("k").select("CommentID", "Likes", "corrupt").collect()]
+    assert got == [(None, None, True)] * 10 + [(None, None, False)] * 2 + [("3", '{"a":1}', False), ("a", None, False)]
+
+
 def test_requests(bodies):
     for r in validate_requests(bodies).collect():
         assert r["accepted"] == r["good"], r["body"]

@@ -242,6 +242,22 @@ def test_comment_table_ignores_arrival_order(spark, sf01, topic_files, tmp_path,
     assert_same_rows(CT.read_comments(spark, out), SYNC_COMMENT_TABLE_SQL, sf01)
 
 
+def test_micro_batches_of_replays_leave_the_comment_table_alone(spark, tmp_path):
+    from commentflow.streaming import comment_table as CT
+
+    src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
+    # Made up for the test: an edit and a resend of one comment, a message without a comment and one that can't be decoded; then all of them again.
+    values = [b'{"CommentID":"a","CommentText":"old"}', b'{"CommentID":"a","Likes":1}', b'{"CommentText":"no id"}', b'{"CommentID":', b'{"CommentID":"a","Likes":1}']
+    rows = spark.createDataFrame([(v, k) for k, v in enumerate(values)], "value binary, offset bigint")
+    rows = rows.select(F.lit(None).cast("binary").alias("key"), "value", F.lit("t").alias("topic"), F.lit(0).alias("partition"), "offset",
+                       F.timestamp_seconds("offset").alias("timestamp")).coalesce(1)
+    for _ in range(3):
+        rows.write.mode("append").parquet(src)
+        CT.sync_comment_table(spark, src, out, ck)
+        got = CT.read_comments(spark, out).select("CommentID", "CommentText", "Likes", "versions", F.unix_timestamp("updated_at")).collect()
+        assert [tuple(r) for r in got] == [("a", None, "1", 3, 4)]
+
+
 def test_keywords_of_messages_equal_those_of_the_table(spark, sf01):
     from commentflow.operators.scoring import extract_keywords
     from commentflow.plans import streams
