sync_comment_table: read the merged table as it is

Symptom: After the current table had been merged and stored, reading it scanned and merged all of its rows again.
Evidence: Finding the last epoch read every stored row, once to merge and once more to read; the read then shuffled and sorted 906,893 rows that were already one per comment.
Fix: The last epoch comes from the names of the epoch folders. If no epoch is newer than the merged table, readers take it without merging, and merging again does nothing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1337 -> 859 s, shuffle 5.95 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 2.83 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5760 -> 2968 s, shuffle 35.87 -> 25.56 GB, spill 0.00 -> 0.00 GB, read 27.17 -> 17.35 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1271 -> 700 s, shuffle 5.93 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 2.82 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -3,7 +3,7 @@
 Each micro-batch is reduced to one row per comment, its latest version and the number of versions, and written under its
 epoch.  Two such rows of a comment merge into one of the same kind, in any order, so neither late messages
 nor the borders of micro-batches change the result.  Merged rows of all epochs so far are written from time to time; readers then
-merge only later epochs with them.
+merge only later epochs with them, and read them as they are if there are none.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from commentflow.config import ID_COL, MESSAGE_FIELDS
 from commentflow.functions.messages import decode_messages
-from commentflow.streaming.common import TOPIC_KEY, first_arrivals, read_epochs, run_until_done, topic_stream, write_epoch
+from commentflow.streaming.common import TOPIC_KEY, first_arrivals, last_epoch, read_epochs, run_until_done, topic_stream, write_epoch
 
 FIELDS = [c for c in MESSAGE_FIELDS if c != ID_COL]
 PLACE = "updated_at timestamp, partition int, place bigint"
@@ -52,26 +52,31 @@ def sync_comment_table(spark: SparkSession, source: str, out: str, checkpoint: s
     return run_until_done(messages, _merge_batch(out), checkpoint, read_once=True)
 
 
-def _changes(spark: SparkSession, out: str) -> tuple[DataFrame, int]:
-    """Rows that merge to the current table, and the last epoch among them."""
-    merges = read_epochs(spark, f"{out}/merges", "rows bigint, epoch bigint").agg(F.max("epoch")).first()[0]
-    changes = read_epochs(spark, f"{out}/changes", CHANGES_SCHEMA)
-    last = changes.agg(F.coalesce(F.max("epoch"), F.lit(-1))).first()[0]
+def _current(spark: SparkSession, out: str) -> tuple[DataFrame, int | None]:
+    """One current row per comment, and the last epoch in them that isn't merged yet, if any."""
+    merges = last_epoch(spark, f"{out}/merges")
+    last = last_epoch(spark, f"{out}/changes")
+    # Epochs that are written from here on stay out.
+    changes = read_epochs(spark, f"{out}/changes", CHANGES_SCHEMA).where(F.col("epoch") <= F.lit(last))
     if merges is None:
-        return changes, last
+        return reduced(changes), last
     merged = read_epochs(spark, f"{out}/merged", CHANGES_SCHEMA).where(F.col("epoch") == merges)
-    return merged.unionByName(changes.where(F.col("epoch") > merges)), last
+    if merges == last:
+        return merged, None
+    return reduced(merged.unionByName(changes.where(F.col("epoch") > merges))), last
 
 
 def merge_changes(spark: SparkSession, out: str) -> None:
     """Write the current table whole, so that readers need not merge the epochs up to now again."""
-    changes, last = _changes(spark, out)
-    write_epoch(reduced(changes), f"{out}/merged", last)
+    current, last = _current(spark, out)
+    if last is None:
+        return
+    write_epoch(current, f"{out}/merged", last)
     # Readers go by this note, which is written last.
     write_epoch(spark.range(1).select(F.col("id").alias("rows")), f"{out}/merges", last)
 
 
 def read_comments(spark: SparkSession, out: str) -> DataFrame:
     """The current row of every comment; ``updated_at`` is null if the export still has its last version."""
-    changes, _ = _changes(spark, out)
-    return reduced(changes).select(ID_COL, *[F.col("fields")[c].alias(c) for c in FIELDS], "versions", F.col("latest.updated_at").alias("updated_at"))
+    current, _ = _current(spark, out)
+    return current.select(ID_COL, *[F.col("fields")[c].alias(c) for c in FIELDS], "versions", F.col("latest.updated_at").alias("updated_at"))

@@ -81,6 +81,16 @@ def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def last_epoch(spark: SparkSession, path: str) -> int | None:
+    """The latest epoch written by :func:`write_epoch`, by the names of its folders, so that no row is read for it."""
+    if not exists(spark, path):
+        return None
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [f.getPath().getName() for f in found]
+    return max((int(n.removeprefix("epoch=")) for n in names if n.startswith("epoch=")), default=None)
+
+
 def once_per_batch(handler: Callable[[DataFrame, int], None], read_once: bool = False) -> Callable[[DataFrame, int], None]:
     """Wrap a ``foreachBatch`` handler: the micro-batch is computed once (persisted
     while the handler runs several actions on it); an empty micro-batch does no further work.

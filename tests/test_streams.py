@@ -258,6 +258,32 @@ def test_micro_batches_of_replays_leave_the_comment_table_alone(spark, tmp_path)
         assert [tuple(r) for r in got] == [("a", None, "1", 3, 4)]
 
 
+def test_merged_comments_are_read_as_they_are(spark, tmp_path):
+    from commentflow.streaming import comment_table as CT
+
+    def send(offset):
+        """A message made up for the test, which edits the one comment."""
+        rows = spark.range(offset, offset + 1).select(
+            F.lit(None).cast("binary").alias("key"), F.encode(F.format_string('{"CommentID":"a","Likes":"%d"}', "id"), "UTF-8").alias("value"), F.lit("t").alias("topic"),
+            F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_seconds("id").alias("timestamp"))
+        rows.coalesce(1).write.mode("append").parquet(src)
+        CT.sync_comment_table(spark, src, out, ck)
+
+    def read():
+        table = CT.read_comments(spark, out)
+        return [tuple(r) for r in table.select("CommentID", "Likes", "versions").collect()], "Exchange" in table._jdf.queryExecution().executedPlan().toString()
+
+    src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
+    CT.merge_changes(spark, out)
+    assert read()[0] == []
+    for k in (1, 2):
+        send(k)
+        assert read() == ([("a", str(k), k)], True)
+        for _ in range(2):
+            CT.merge_changes(spark, out)
+            assert read() == ([("a", str(k), k)], False)
+
+
 def test_keywords_of_messages_equal_those_of_the_table(spark, sf01):
     from commentflow.operators.scoring import extract_keywords
     from commentflow.plans import streams
