@@ -222,6 +222,30 @@ def test_cap_stops_after_the_micro_batch_that_fills_it(spark, tmp_path):
     assert not os.path.exists(os.path.join(out, "_seen"))
 
 
+def test_count_batches_decode_each_message_once(spark, tmp_path, monkeypatch):
+    src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
+    # Made up for the test: 25 comments, with messages between them that hold none.
+    values = [b'{"CommentText":"%d"}' % k if k % 5 else [None, b"", b"[]", b'{"CommentText":', b"\xff"][k // 5 % 5] for k in range(1, 32)]
+    rows = spark.createDataFrame([(v, k) for k, v in enumerate(values)], "value binary, offset bigint")
+    (rows.select(F.lit(None).cast("binary").alias("key"), "value", F.lit("t").alias("topic"), F.lit(0).alias("partition"), "offset",
+                 F.timestamp_seconds("offset").alias("timestamp")).coalesce(1).write.parquet(src))
+    plans = []
+
+    def write(df, path, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write_epoch(df, path, *args, **kwargs)
+
+    write_epoch = CB.write_epoch
+    monkeypatch.setattr(CB, "write_epoch", write)
+    CB.stream_count_batches(spark, src, out, ck, size=10)
+    good = [k for k in range(31) if (k + 1) % 5]
+    assert _rows(CB.read_full_batches(spark, out, size=10), ["batch_id", "offset", "CommentText"]) == [
+        (i // 10 + 1, k, str(k + 1)) for i, k in enumerate(good[:20])]
+    assert {r.offset: r.value for r in spark.read.parquet(f"{out}/quarantine").collect()} == {k: v for k, v in enumerate(values) if k not in good}
+    # Numbered rows come from the decoded micro-batch; no step parses them again.
+    assert len(plans) == 4 and not any("from_json(" in p for p in plans[1:])
+
+
 @pytest.mark.parametrize("order", [1, -1])
 def test_comment_table_ignores_arrival_order(spark, sf01, topic_files, tmp_path, order):
     from commentflow.plans.streams import SYNC_COMMENT_TABLE_SQL
