@@ -101,6 +101,16 @@ def test_place_with_leading_column(spark):
     assert got == sorted(rows)
 
 
+@pytest.mark.parametrize("first", [0, 1, 4, 9, 20])
+def test_first_places_are_those_of_the_whole(spark, first):
+    rows = [(p, o) for p in (2, None, 0, 1) for o in (3, 0, None, 7)]
+    df = spark.createDataFrame(rows, "p int, o long").repartition(3)
+    some, whole = (add_place(df, ["p", "o"], bucket_width=2, first=k) for k in (first, None))
+    assert {tuple(r) for r in some.collect()} == {tuple(r) for r in whole.where(F.col("place") <= first).collect()}
+    # Ranges that begin later are left out where the rows are, before any is moved.
+    assert "BroadcastHashJoin" in some._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("n,batches", [(99, []), (100, [1]), (250, [1, 2]), (450, [1, 2, 3, 4])])
 def test_full_count_batches(spark, n, batches):
     df = spark.range(1, n + 1).withColumnRenamed("id", "line_no")
